@@ -154,3 +154,23 @@ SELECT *, CAST(year(Order_Date) AS INTEGER) AS year, CAST(month(Order_Date) AS I
        CAST(day(Order_Date) AS INTEGER) AS day
 FROM ({SILVER_LINES_SQL})
 """
+
+
+def silver_batch_rebuild_job(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
+    """Rebuild the whole silver table from bronze in one batch run, replacing what was there.
+
+    Writes under a fresh folder of the shared root unless ``silver_path`` names the table.
+    """
+    from orderlake.lake import run_folder
+    from orderlake.plans.tables import replace_partitioned
+
+    path = silver_path or run_folder(spark, "silver") + "/orders"
+    replace_partitioned(silver_rows_job(spark, tables_dir), path)
+    return spark.read.schema(schema.silver_schema()).parquet(path)
+
+
+SILVER_PARTITION_COUNTS_SQL = f"""
+SELECT CAST(year(Order_Date) AS INTEGER) AS year, CAST(month(Order_Date) AS INTEGER) AS month,
+       CAST(day(Order_Date) AS INTEGER) AS day, count(*) AS rows
+FROM ({SILVER_LINES_SQL}) GROUP BY ALL
+"""
