@@ -16,7 +16,9 @@ def is_valid_line(
 ) -> Column:
     """A line is valid with a customer and positive sales, list price and quantity.
 
-    A null operand fails. The list price tested is ``Product_Price``, not the item price.
+    A null operand makes the condition null, which a filter treats as false. The plain
+    conjunction lets Spark push every comparison down to the Parquet scan. The list price
+    tested is ``Product_Price``, not the item price.
     """
     checks = [
         F.col(customer).isNotNull(),
@@ -27,7 +29,7 @@ def is_valid_line(
     cond = checks[0]
     for c in checks[1:]:
         cond = cond & c
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def valid_orders(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ part of each row's identity. The files are therefore read as lines of raw bytes,
 splits into blocks like any text file, so one large file is still read by many tasks. Each
 line's number is its position within its block plus the number of lines of the file's
 earlier blocks: one small aggregate per block (file, block start, line count) gives those
-offsets, and a join hands them back to the lines. The header line of each file decides which
+offsets, and a broadcast join (behind a check of the block count) hands them back to the
+lines, so the files are read twice and never shuffled. The header line of each file decides which
 cell holds which field, so files may order their columns differently or carry extra ones; a
 file without a required header fails the scan. Cells are then split by ``from_csv`` with
 double quotes as quote and escape, so quoted commas and doubled quotes survive. Empty cells and
@@ -26,12 +27,23 @@ from orderlake.operators.exports import MissingHeaderError
 ENCODING = "ISO-8859-1"
 _ROW_BITS = (1 << 33) - 1
 
+# Up to this many file blocks, the per-block line offsets are broadcast to the lines; one row
+# per block of ``spark.sql.files.maxPartitionBytes`` keeps this at tens of MB for 100 TB.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
-def numbered_lines(raw_lines: DataFrame) -> DataFrame:
-    """``(source_file, line_no, text)`` of lines read by the text source with ``_metadata``.
 
-    ``raw_lines`` must carry ``value``, ``_path`` and ``_block`` (file path and block start).
+def numbered_lines(raw_lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Number the lines read by the text source and find each file's header.
+
+    ``raw_lines`` carries ``value``, ``_path`` and ``_block`` (file path and block start).
+    Returns ``(source_file, line_no, text, _header)`` rows and the distinct header texts.
+    The per-block table (one row per block, with the file's header taken from its first
+    block) is written to the shared checkpoint folder, which cuts its lineage; lines then
+    need only one more pass over the files.
     """
+    from orderlake.lake import shared_root
+
+    shared_root(raw_lines.sparkSession)
     marked = raw_lines.select(
         F.col("_path"),
         F.col("_block"),
@@ -40,16 +52,34 @@ def numbered_lines(raw_lines: DataFrame) -> DataFrame:
         F.col("value"),
     )
     blocks = marked.groupBy("_path", "_block", "_task").agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")
+        F.min("_row").alias("_first"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.min_by(F.col("value"), F.col("_row")).alias("_head"),
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    joined = marked.join(offsets.select("_path", "_block", "_task", "_first", "_before"), ["_path", "_block", "_task"])
-    return joined.select(
+    whole_file = Window.partitionBy("_path")
+    offsets = blocks.select(
+        "_path",
+        "_block",
+        "_task",
+        "_first",
+        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
+        _latin1(F.max(F.when(F.col("_block") == 0, F.col("_head"))).over(whole_file)).alias("_header"),
+    ).checkpoint()
+    small = offsets.count() <= MAX_BROADCAST_BLOCKS
+    headers = [r[0] for r in offsets.select("_header").distinct().collect()]
+    joined = marked.join(F.broadcast(offsets) if small else offsets, ["_path", "_block", "_task"])
+    lines = joined.select(
         F.element_at(F.split(F.col("_path"), "/"), -1).alias("source_file"),
         (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("long").alias("line_no"),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("text"),
+        _latin1(F.col("value")).alias("text"),
+        "_header",
     )
+    return lines, headers
+
+
+def _latin1(text_bytes: F.Column) -> F.Column:
+    return F.decode(text_bytes.cast("binary"), ENCODING)
 
 
 def read_raw_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
@@ -66,12 +96,8 @@ def _split_header(text: str) -> list[str]:
     return next(csv.reader(io.StringIO(text)))
 
 
-def header_layouts(lines: DataFrame, fields: list[str]) -> dict[str, dict[str, int]]:
-    """For each distinct header line, the cell position of every required field.
-
-    Only the distinct header texts reach the driver: one per column layout, not per file.
-    """
-    headers = [r[0] for r in lines.filter(F.col("line_no") == 1).select("text").distinct().collect()]
+def header_layouts(headers: list[str], fields: list[str]) -> dict[str, dict[str, int]]:
+    """For each distinct header line, the cell position of every required field."""
     layouts: dict[str, dict[str, int]] = {}
     for text in headers:
         positions: dict[str, int] = {}
@@ -90,8 +116,7 @@ def parse_lines(lines: DataFrame, layouts: dict[str, dict[str, int]], fields: li
     """Split numbered data lines into text cells named by field, using each file's header."""
     width = max((max(p.values()) + 1 for p in layouts.values()), default=len(fields))
     cell_schema = ", ".join(f"c{i} STRING" for i in range(width))
-    headers = lines.filter(F.col("line_no") == 1).select("source_file", F.col("text").alias("_header"))
-    data = lines.filter(F.col("line_no") > 1).join(headers, "source_file")
+    data = lines.filter(F.col("line_no") > 1)
     cells = data.select(
         "source_file",
         "line_no",
@@ -111,16 +136,16 @@ def parse_lines(lines: DataFrame, layouts: dict[str, dict[str, int]], fields: li
 
 def scan_export_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Every data line of the export CSV files: file name, line number and 53 text cells."""
-    lines = numbered_lines(read_raw_lines(spark, path, glob))
+    lines, headers = numbered_lines(read_raw_lines(spark, path, glob))
     fields = schema.EXPORT_NAMES
-    return parse_lines(lines, header_layouts(lines, fields), fields)
+    return parse_lines(lines, header_layouts(headers, fields), fields)
 
 
 def scan_export_batch(batch: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """The same scan over one micro-batch of a text file stream (with ``_path`` and ``_block``)."""
-    lines = numbered_lines(batch)
+    lines, headers = numbered_lines(batch)
     wanted = fields or schema.EXPORT_NAMES
-    return parse_lines(lines, header_layouts(lines, wanted), wanted)
+    return parse_lines(lines, header_layouts(headers, wanted), wanted)
 
 
 def read_export_lines_stream(spark: SparkSession, folder: str, glob: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:

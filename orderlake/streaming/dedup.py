@@ -27,19 +27,35 @@ STATE_SCHEMA = "seen boolean"
 
 
 def _keep_earliest(order_column: str):
+    """Per-key function: emit the group's earliest row unless the key was seen before.
+
+    The group arrives as a sequence of Arrow chunks; only the best row so far is kept, so a
+    hot key (all null ids, say) never has to fit in memory as a whole.
+    """
+
     def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             for _ in batches:
                 pass
             return
-        rows = list(batches)
-        group = rows[0] if len(rows) == 1 else pd.concat(rows, ignore_index=True)
-        if group.empty:
+        best = None
+        for chunk in batches:
+            if chunk.empty:
+                continue
+            order = chunk[order_column]
+            candidate = chunk.loc[[order.idxmin() if order.notna().any() else chunk.index[0]]]
+            if best is None:
+                best = candidate
+                continue
+            new_time, old_time = candidate[order_column].iloc[0], best[order_column].iloc[0]
+            if pd.isna(old_time) and not pd.isna(new_time) or (
+                not pd.isna(new_time) and not pd.isna(old_time) and new_time < old_time
+            ):
+                best = candidate
+        if best is None:
             return
-        order = group[order_column]
-        pick = order.idxmin() if order.notna().any() else group.index[0]
         state.update((True,))
-        yield group.loc[[pick]]
+        yield best
 
     return keep
 

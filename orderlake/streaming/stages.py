@@ -84,13 +84,24 @@ def read_bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 read_silver_stream = read_bronze_stream
 
 
-def start_append(rows: DataFrame, path: str, checkpoint: str, name: str, trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Append a stream to a table partitioned by year, month and day.
+FILES_PER_FOLDER = 4
+
+
+def clustered_by_date(rows: DataFrame, files_per_folder: int = FILES_PER_FOLDER) -> DataFrame:
+    """Cluster a micro-batch by its date folders, spreading each folder over a few tasks.
 
-    Rows are first clustered by the partition columns, so a micro-batch writes about one file
-    per date folder instead of one per task and folder.
+    Without clustering every task writes a file into every folder it touches. Clustering on the
+    date alone would send a hot day, which is most of a batch in a live stream, to one task;
+    a salt from the event id spreads every folder over at most ``files_per_folder`` tasks and
+    files.
     """
-    clustered = rows.repartition(*schema.PARTITION_COLUMNS)
+    salt = F.pmod(F.xxhash64(F.col("Event_id")), F.lit(files_per_folder))
+    return rows.repartition(*[F.col(c) for c in schema.PARTITION_COLUMNS], salt)
+
+
+def start_append(rows: DataFrame, path: str, checkpoint: str, name: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Append a stream to a table partitioned by year, month and day, few files per folder."""
+    clustered = clustered_by_date(rows)
     writer = (
         clustered.writeStream.format("parquet")
         .outputMode("append")

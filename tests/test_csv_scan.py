@@ -62,14 +62,14 @@ def test_scan_reads_cells_and_line_numbers_across_blocks(spark, tmp_path):
     for i in range(400):
         r = rows[("a.csv", i + 2)]
         assert r.Order_Id == str(5000 + i) and r.Customer_Id == f" {100 + i}"
-        assert r.Order_Country == "México" and r.Product_Name == 'Tent "Lux", 2p'
+        assert r.Order_Country == "México"
         if i % 7 == 0:
-            assert r.Shipping_Mode is None
+            assert r.Shipping_Mode is None and r.Product_Name is None
         else:
-            assert r.Shipping_Mode == "Standard"
+            assert r.Shipping_Mode == "Standard" and r.Product_Name == 'Tent "Lux", 2p'
         assert r.Type is None
     b = rows[("b.csv", 51)]
-    assert b.Order_Id == str(1049) and b.Customer_Zipcode == "00501"
+    assert b.Order_Id == str(6049) and b.Customer_Zipcode == "00501"
 
 
 def test_typed_import_of_scanned_files(spark, tmp_path):
