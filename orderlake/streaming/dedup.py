@@ -2,88 +2,44 @@
 
 ``first_seen`` keeps, for every event id, the row delivered first: across micro-batches the
 first batch wins, and within a batch the row with the earliest ingestion time. Spark's
-streaming ``dropDuplicates`` remembers ids as well but keeps an arbitrary row among copies that
-arrive in the same micro-batch, so a later copy could hide the first one whenever a batch
-spans several deliveries. This operator therefore runs as ``applyInPandasWithState`` keyed by
-event id: Spark shuffles rows by id, keeps one boolean of state per id in the state store
-(checkpointed, so it survives restarts and executor loss), and calls Python once per id that
-appears in a batch. All null ids form one group, like every other id.
-
-``within_horizon`` bounds state instead: ids are remembered only for a horizon of event time,
-using Spark's built-in ``dropDuplicatesWithinWatermark``.
+streaming ``dropDuplicates`` alone remembers ids but keeps an arbitrary row among copies that
+arrive in the same micro-batch, so a later copy could hide the first whenever a batch spans
+several deliveries. The operator therefore chains two built-in stateful steps, all in the JVM:
+
+1. an aggregate keyed by (event id, batch clock) that keeps each id's earliest row of the
+   micro-batch (``min_by``). The batch clock, ``current_timestamp()``, is constant within a
+   micro-batch and is the event-time column of a zero-delay watermark, so each group is final
+   when its batch ends; it is emitted on the next trigger (Spark runs a trailing no-data batch
+   when a drain ends) and its state is dropped. This state never holds more than one batch;
+2. ``dropDuplicates`` by event id over those rows, which remembers every id ever seen (in the
+   state store, checkpointed, so restarts and executor loss keep it) and lets only the first
+   through. Its input now holds one row per id and batch, the batch's earliest.
+
+All null ids form one group, like every other id. Rows are stamped with the batch clock, so a
+driver clock that steps backwards between two micro-batches would make the second batch late
+against the watermark; run drivers with a monotonic, synchronised clock.
+
+``within_horizon`` bounds the id state instead: ids are remembered only for a horizon of event
+time, using Spark's built-in ``dropDuplicatesWithinWatermark``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-STATE_SCHEMA = "seen boolean"
-
-
-def _keep_earliest(order_column: str):
-    """Per-key function: emit the group's earliest row unless the key was seen before.
-
-    The group arrives as a sequence of Arrow chunks; only the best row so far is kept, so a
-    hot key (all null ids, say) never has to fit in memory as a whole.
-    """
-
-    def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for chunk in batches:
-            if chunk.empty:
-                continue
-            order = chunk[order_column]
-            candidate = chunk.loc[[order.idxmin() if order.notna().any() else chunk.index[0]]]
-            if best is None:
-                best = candidate
-                continue
-            new_time, old_time = candidate[order_column].iloc[0], best[order_column].iloc[0]
-            if pd.isna(old_time) and not pd.isna(new_time) or (
-                not pd.isna(new_time) and not pd.isna(old_time) and new_time < old_time
-            ):
-                best = candidate
-        if best is None:
-            return
-        state.update((True,))
-        yield best
-
-    return keep
 
-
-def _nan_flag(name: str) -> str:
-    return f"__nan_{name}"
+_BATCH = "__batch_clock"
+_ROW = "__first_row"
+_NEVER = "9999-12-31 23:59:59"
 
 
 def first_seen(stream: DataFrame, key: str = "Event_id", delivered: str = "ingestion_time") -> DataFrame:
-    """One row per ``key`` over the whole stream: the first delivered; later copies are dropped.
-
-    Rows cross into Python as Arrow batches, where a NaN double would come back as null, so
-    each floating-point column travels with a flag that restores its NaN on the way out.
-    """
+    """One row per ``key`` over the whole stream: the first delivered; later copies are dropped."""
     columns = stream.columns
-    floats = [f.name for f in stream.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    flagged = stream.withColumns({_nan_flag(c): F.isnan(F.col(c)) for c in floats})
-    kept = flagged.groupBy(key).applyInPandasWithState(
-        _keep_earliest(delivered),
-        outputStructType=flagged.schema,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    restored = kept.withColumns(
-        {c: F.when(F.col(_nan_flag(c)), F.lit(float("nan"))).otherwise(F.col(c)) for c in floats}
-    )
-    return restored.select(*columns)
+    clocked = stream.withColumn(_BATCH, F.current_timestamp()).withWatermark(_BATCH, "0 seconds")
+    order = F.coalesce(F.col(delivered), F.lit(_NEVER).cast("timestamp"))
+    earliest = clocked.groupBy(key, _BATCH).agg(F.min_by(F.struct(*columns), order).alias(_ROW))
+    return earliest.select(f"{_ROW}.*").dropDuplicates([key])
 
 
 def within_horizon(stream: DataFrame, horizon: str = "7 days", key: str = "Event_id", event_time: str = "Event_time") -> DataFrame:
