@@ -84,18 +84,21 @@ def read_bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 read_silver_stream = read_bronze_stream
 
 
-FILES_PER_FOLDER = 4
+def files_per_folder(spark: SparkSession) -> int:
+    """Files a micro-batch may write into one date folder: an eighth of the shuffle width."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
 
 
-def clustered_by_date(rows: DataFrame, files_per_folder: int = FILES_PER_FOLDER) -> DataFrame:
+def clustered_by_date(rows: DataFrame, spread: int | None = None) -> DataFrame:
     """Cluster a micro-batch by its date folders, spreading each folder over a few tasks.
 
     Without clustering every task writes a file into every folder it touches. Clustering on the
     date alone would send a hot day, which is most of a batch in a live stream, to one task;
-    a salt from the event id spreads every folder over at most ``files_per_folder`` tasks and
-    files.
+    a salt from the event id spreads every folder over at most ``spread`` tasks and files
+    (by default an eighth of the shuffle width, so hundreds of tasks on a large cluster).
     """
-    salt = F.pmod(F.xxhash64(F.col("Event_id")), F.lit(files_per_folder))
+    width = spread or files_per_folder(rows.sparkSession)
+    salt = F.pmod(F.xxhash64(F.col("Event_id")), F.lit(width))
     return rows.repartition(*[F.col(c) for c in schema.PARTITION_COLUMNS], salt)
 
 
