@@ -174,3 +174,54 @@ SELECT CAST(year(Order_Date) AS INTEGER) AS year, CAST(month(Order_Date) AS INTE
        CAST(day(Order_Date) AS INTEGER) AS day, count(*) AS rows
 FROM ({SILVER_LINES_SQL}) GROUP BY ALL
 """
+
+
+def silver_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What refinement does to bronze: lines failing each rule, later copies dropped, lines kept.
+
+    One row. A line can fail several rules and then counts under each. ``later_copies`` are
+    valid lines dropped because an earlier delivery of their event id was kept; ``silver_rows``
+    is the number of lines silver keeps. Counted per event id first and then summed, so
+    Spark pre-aggregates on the map side and a hot id never gathers in one task.
+    """
+    lines = read_lines(spark, tables_dir)
+    valid = F.coalesce(refine.is_valid_line(), F.lit(False)).cast("long")
+
+    def fails(check):
+        return F.when(F.coalesce(check, F.lit(False)), F.lit(0)).otherwise(F.lit(1))
+
+    per_id = lines.groupBy("Event_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("Customer_Id").isNull().cast("long")).alias("missing_customer"),
+        F.sum(fails(F.col("Sales") > 0)).alias("sales_not_positive"),
+        F.sum(fails(F.col("Product_Price") > 0)).alias("price_not_positive"),
+        F.sum(fails(F.col("Order_Item_Quantity") > 0)).alias("quantity_not_positive"),
+        F.sum(valid).alias("valid"),
+    )
+    report = per_id.agg(
+        F.sum("n").alias("bronze_rows"),
+        F.sum("missing_customer").alias("missing_customer"),
+        F.sum("sales_not_positive").alias("sales_not_positive"),
+        F.sum("price_not_positive").alias("price_not_positive"),
+        F.sum("quantity_not_positive").alias("quantity_not_positive"),
+        F.sum("valid").alias("valid_rows"),
+        F.sum(F.when(F.col("valid") > 0, F.lit(1)).otherwise(F.lit(0))).alias("silver_rows"),
+    )
+    return report.select(
+        *[F.col(c).cast("long").alias(c) for c in report.columns[:6]],
+        (F.col("valid_rows") - F.col("silver_rows")).cast("long").alias("later_copies"),
+        F.col("silver_rows").cast("long").alias("silver_rows"),
+    )
+
+
+SILVER_REJECTS_SQL = f"""
+SELECT count(*) AS bronze_rows,
+  count(*) FILTER (WHERE Customer_Id IS NULL) AS missing_customer,
+  count(*) FILTER (WHERE NOT coalesce(Sales > 0, false)) AS sales_not_positive,
+  count(*) FILTER (WHERE NOT coalesce(Product_Price > 0, false)) AS price_not_positive,
+  count(*) FILTER (WHERE NOT coalesce(Order_Item_Quantity > 0, false)) AS quantity_not_positive,
+  count(*) FILTER (WHERE Customer_Id IS NOT NULL AND Sales > 0 AND Product_Price > 0 AND Order_Item_Quantity > 0) AS valid_rows,
+  valid_rows - (SELECT count(*) FROM ({SILVER_LINES_SQL})) AS later_copies,
+  (SELECT count(*) FROM ({SILVER_LINES_SQL})) AS silver_rows
+FROM order_lines
+"""

@@ -18,6 +18,7 @@ CASES = [
     (R.calendar_features_job, R.CALENDAR_FEATURES_SQL),
     (R.pii_column_drop_job, R.PII_COLUMN_DROP_SQL),
     (R.silver_rows_job, R.SILVER_ROWS_SQL),
+    (R.silver_rejects_job, R.SILVER_REJECTS_SQL),
 ]
 
 
