@@ -24,7 +24,8 @@ from pyspark.sql import SparkSession
 from orderlake import schema
 from orderlake.lake import LakePaths, use_session_defaults
 from orderlake.ml import sales_model
-from orderlake.operators.exports import import_export, to_records, with_envelope
+from orderlake.operators.exports import import_export
+from orderlake.plans.export_jobs import export_records
 from orderlake.sources.export_csv import scan_export_files
 from orderlake.sources.topic import DEFAULT_TOPIC, publish_to_folder, publish_to_kafka, read_kafka_stream, read_record_files_stream
 from orderlake.streaming import stages
@@ -37,9 +38,7 @@ def _trigger(args) -> stages.Trigger:
 
 
 def publish(spark: SparkSession, args) -> None:
-    lines = import_export(scan_export_files(spark, args.export_dir))
-    events = with_envelope(lines).select(*schema.EVENT_NAMES)
-    records = to_records(events, extra=["Event_time", "Event_id"])
+    records = export_records(import_export(scan_export_files(spark, args.export_dir)))
     if args.kafka:
         publish_to_kafka(records, args.kafka, args.topic, order_by=["Event_time", "Event_id"])
     else:

@@ -19,7 +19,6 @@ from orderlake.operators.exports import (
     envelope_ids,
     export_dates,
     import_export,
-    map_export_headers,
     with_envelope,
 )
 from orderlake.functions.codec import encode_key, encode_value
@@ -54,15 +53,37 @@ def published_events(lines: DataFrame, publish_time: Column | None = None) -> Da
     )
 
 
-def export_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed JSON records of every export line, as text, with identity and business key."""
-    events = published_events(import_export(read_export(spark, tables_dir)))
+def export_records(lines: DataFrame, publish_time: Column | None = None) -> DataFrame:
+    """Keyed JSON records of imported export lines, with publish time and event id beside."""
+    events = published_events(lines, publish_time)
     return events.select(
-        encode_key(F.col("Customer_Id")).cast("string").alias("key"),
-        encode_value().cast("string").alias("value"),
+        encode_key(F.col("Customer_Id")).alias("key"),
+        encode_value().alias("value"),
+        "Event_time",
         "Event_id",
-        "Order_Id",
-        "Order_Item_Id",
+    )
+
+
+def export_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every export line to the order topic; the records read back as text.
+
+    Without a Kafka cluster the topic is a folder under the shared root. Records are keyed by
+    customer, so one customer's events share a partition, in publish order.
+    """
+    from orderlake.lake import run_folder
+    from orderlake.sources.topic import RECORD_SCHEMA, publish_to_folder
+
+    folder = run_folder(spark, "topic") + "/records"
+    records = export_records(import_export(read_export(spark, tables_dir)))
+    publish_to_folder(records, folder, order_by=["Event_time", "Event_id"])
+    back = spark.read.schema(RECORD_SCHEMA).parquet(folder)
+    ids = F.from_json(F.col("value").cast("string"), "Event_id string, Order_Id bigint, Order_Item_Id bigint")
+    return back.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        ids["Event_id"].alias("Event_id"),
+        ids["Order_Id"].alias("Order_Id"),
+        ids["Order_Item_Id"].alias("Order_Item_Id"),
     )
 
 
@@ -97,11 +118,6 @@ def export_daily_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.daily_sales(first_export_of_each_line(import_export(read_export(spark, tables_dir))))
 
 
-def header_mapped_job(raw: DataFrame) -> DataFrame:
-    """Export columns found by header and renamed to event fields, values left as text."""
-    return map_export_headers(raw)
-
-
 def _int_sql(c: str, to: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS {to}) END"
 
