@@ -30,7 +30,9 @@ def test_bronze_partitions_follow_publish_time(spark, sf0001):
     bronze = jobs.bronze_ingest_job(spark, sf0001)
     assert bronze.count() == spark.read.parquet(f"{sf0001}/order_feed.parquet").count()
     mismatched = bronze.filter(
-        ~(F.col("year") <=> F.year("Event_time")) | ~(F.col("month") <=> F.month("Event_time")) | ~(F.col("day") <=> F.dayofmonth("Event_time"))
+        ~F.col("year").eqNullSafe(F.year("Event_time"))
+        | ~F.col("month").eqNullSafe(F.month("Event_time"))
+        | ~F.col("day").eqNullSafe(F.dayofmonth("Event_time"))
     )
     assert mismatched.count() == 0
 
