@@ -59,6 +59,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

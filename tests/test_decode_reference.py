@@ -106,3 +106,30 @@ def test_reference_decoder_on_made_up_cases():
     row = dict(zip(schema.EVENT_NAMES, decode(b'{"Sales": 0.005, "Customer_Id": 11111.0, "Type": true}')))
     assert row["Sales"] == Decimal("0.01") and row["Customer_Id"] is None and row["Type"] == "true"
     assert all(v is None for v in decode(b"[1, 2]"))
+
+
+def test_feed_summary_matches_plain_python(spark, odd):
+    feed = spark.read.parquet(f"{odd}/order_feed.parquet").collect()
+    names = schema.EVENT_NAMES
+    first: dict = {}
+    for r in feed:
+        row = dict(zip(names, decode(r.value)))
+        ok = all(
+            row[c] is not None and row[c] > 0 for c in ("Sales", "Product_Price", "Order_Item_Quantity")
+        ) and row["Customer_Id"] is not None
+        if not ok:
+            continue
+        rank = (r.timestamp, r.partition, r.offset)
+        if row["Event_id"] not in first or rank < first[row["Event_id"]][0]:
+            first[row["Event_id"]] = (rank, row)
+    totals: dict = {}
+    for _, row in first.values():
+        t = totals.setdefault(row["Order_Date"], [Decimal(0), Decimal(0), 0])
+        t[0] += row["Sales"]
+        t[1] += row["Product_Price"]
+        t[2] += 1
+    got = {r.Order_Date: (r.total_sales, r.avg_product_price) for r in feed_jobs.feed_to_daily_sales_job(spark, odd).collect()}
+    assert set(got) == set(totals)
+    for day, (sales, prices, n) in totals.items():
+        assert math.isclose(got[day][0], float(sales), rel_tol=1e-12)
+        assert math.isclose(got[day][1], float(prices) / n, rel_tol=1e-12)
