@@ -30,11 +30,6 @@ def parse_integer(c: Column, to: T.DataType = T.LongType()) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(to))
 
 
-def parse_money(c: Column) -> Column:
-    """Decimal text rounded half-up to cents; anything else is null."""
-    return F.trim(c).try_cast(T.DecimalType(18, 2))
-
-
 def parse_double(c: Column) -> Column:
     """Decimal or scientific text as a double; anything else is null."""
     return F.trim(c).try_cast(T.DoubleType())
@@ -57,6 +52,7 @@ def parse_typed(c: Column, to: T.DataType) -> Column:
     if isinstance(to, (T.IntegerType, T.LongType)):
         return parse_integer(c, to)
     if isinstance(to, T.DecimalType):
+        # Decimal text rounded half-up to the type's scale (cents for money).
         return F.trim(c).try_cast(to)
     if isinstance(to, T.DoubleType):
         return parse_double(c)

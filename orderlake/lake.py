@@ -7,7 +7,6 @@ ordinary ``spark.hadoop.fs.*`` settings of the session, so nothing here names a
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -76,15 +75,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/orderlake-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str | None:
-    """The plain path of a ``file:`` URI or bare path, or None for other file systems."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):].replace("//", "/", 1) if uri.startswith("file://") else uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return uri
-
-
 @dataclass(frozen=True)
 class LakePaths:
     """All locations of the lake under one root."""
@@ -139,11 +129,6 @@ class LakePaths:
         }
 
 
-def lake_from_env(default_root: str) -> LakePaths:
-    """A lake rooted at ``ORDERLAKE_ROOT`` when set, else at ``default_root``."""
-    return LakePaths(os.environ.get("ORDERLAKE_ROOT", default_root))
-
-
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table named ``name`` in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
