@@ -87,7 +87,7 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def test_decoded_feed_matches_reference_decoder(spark, odd):
+def test_decoded_feed_matches_plain_decoder(spark, odd):
     feed = spark.read.parquet(f"{odd}/order_feed.parquet")
     expected = {(r.topic, r.partition, r.offset): decode(r.value) for r in feed.collect()}
     got = feed_jobs.event_decode_job(spark, odd).collect()
@@ -95,13 +95,13 @@ def test_decoded_feed_matches_reference_decoder(spark, odd):
     mismatches = []
     for r in got:
         want = expected[(r.topic, r.partition, r.offset)]
-        for (name, _), value, reference in zip(schema.EVENT_FIELDS, list(r)[3:], want):
-            if not _same(value, reference):
-                mismatches.append((r.offset, name, value, reference))
+        for (name, _), value, plain in zip(schema.EVENT_FIELDS, list(r)[3:], want):
+            if not _same(value, plain):
+                mismatches.append((r.offset, name, value, plain))
     assert not mismatches, mismatches[:10]
 
 
-def test_reference_decoder_on_made_up_cases():
+def test_plain_decoder_on_made_up_cases():
     # Made-up messages for the rules the feed may not exercise.
     row = dict(zip(schema.EVENT_NAMES, decode(b'{"Sales": 0.005, "Customer_Id": 11111.0, "Type": true}')))
     assert row["Sales"] == Decimal("0.01") and row["Customer_Id"] is None and row["Type"] == "true"
