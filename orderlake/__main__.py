@@ -2,8 +2,8 @@
 
     python -m orderlake publish --export-dir DIR --root ROOT [--kafka HOST:PORT]
     python -m orderlake bronze  --root ROOT [--kafka HOST:PORT] [--continuous]
-    python -m orderlake silver  --root ROOT [--continuous]
-    python -m orderlake gold    --root ROOT [--continuous]
+    python -m orderlake silver  --root ROOT [--continuous] [--max-files-per-trigger N]
+    python -m orderlake gold    --root ROOT [--continuous] [--max-files-per-trigger N]
     python -m orderlake train   --root ROOT
 
 ``publish`` imports export CSV files and publishes them as keyed JSON records to the topic.
@@ -53,12 +53,14 @@ def bronze(spark: SparkSession, args) -> None:
 
 def silver(spark: SparkSession, args) -> None:
     lake = LakePaths(args.root)
-    stages.start_silver(stages.read_bronze_stream(spark, lake.bronze), lake, _trigger(args)).awaitTermination()
+    bronze_rows = stages.read_bronze_stream(spark, lake.bronze, args.max_files_per_trigger)
+    stages.start_silver(bronze_rows, lake, _trigger(args)).awaitTermination()
 
 
 def gold(spark: SparkSession, args) -> None:
     lake = LakePaths(args.root)
-    queries = stages.start_gold(stages.read_silver_stream(spark, lake.silver), lake, _trigger(args))
+    silver_rows = stages.read_silver_stream(spark, lake.silver, args.max_files_per_trigger)
+    queries = stages.start_gold(silver_rows, lake, _trigger(args))
     stages.await_any(spark, queries)
     stages.await_all(queries)
 
@@ -86,6 +88,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--export-dir", help="folder of export CSV files (publish)")
     parser.add_argument("--continuous", action="store_true", help="keep streaming instead of draining")
     parser.add_argument("--interval", default=None, help="processing-time trigger, e.g. '1 minute'")
+    parser.add_argument(
+        "--max-files-per-trigger",
+        type=int,
+        default=None,
+        help="cap on table files per micro-batch for silver and gold, so a backlog drains in steps",
+    )
     args = parser.parse_args(argv)
     spark = use_session_defaults(SparkSession.builder.appName(f"orderlake-{args.command}").getOrCreate())
     COMMANDS[args.command](spark, args)
