@@ -15,7 +15,7 @@ from orderlake.lake import LakePaths
 from orderlake.operators import refine
 from orderlake.plans.tables import append_partitioned
 from orderlake.streaming import stages
-from orderlake.streaming.dedup import first_seen
+from orderlake.streaming.dedup import first_seen, within_horizon
 from orderlake.streaming.snapshot import SnapshotSink, published_versions, read_snapshot
 
 T1 = dt.datetime(2025, 1, 6, 10, 0, 0)
@@ -153,3 +153,24 @@ def test_first_seen_keeps_nan_and_null_ids(spark, tmp_path):
     null_row = out.filter(F.col("Event_id").isNull()).first()
     assert null_row.Sales == Decimal("1.00")
     assert out.filter(F.isnan("Order_Item_Discount_Rate")).count() == 1
+
+
+def test_horizon_dedup_drops_copies_within_the_horizon(spark, tmp_path):
+    base = dt.datetime(2025, 1, 6, 10, 0, 0)
+    first = [
+        line("h1", 1, 1, "1.00", "1.00", 1, "Air", 1, 1, base),
+        line("h1", 1, 1, "1.00", "1.00", 1, "Air", 1, 1, base + dt.timedelta(hours=1)),
+        line("h2", 1, 1, "2.00", "1.00", 1, "Air", 1, 1, base),
+    ]
+    later = [line("h1", 1, 1, "1.00", "1.00", 1, "Air", 1, 1, base + dt.timedelta(days=1))]
+    src, out, ck = tmp_path / "src", str(tmp_path / "out"), str(tmp_path / "ck")
+    for batch in (first, later):
+        spark.createDataFrame(batch, schema.lines_schema()).write.mode("append").parquet(str(src))
+        stream = spark.readStream.schema(schema.lines_schema()).parquet(str(src))
+        q = (
+            within_horizon(stream, "7 days").writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", ck).trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
+    kept = spark.read.parquet(out)
+    assert sorted(r.Event_id for r in kept.collect()) == ["h1", "h2"]
