@@ -15,7 +15,7 @@ from orderlake.functions.dates import calendar_features
 from orderlake.lake import run_folder, table_path, use_session_defaults
 from orderlake.operators import marts, refine
 from orderlake.operators.privacy import drop_pii
-from orderlake.plans.tables import replace_partitioned
+from orderlake.plans.tables import append_partitioned, partition_counts, replace_partitioned
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,6 +167,13 @@ def silver_batch_rebuild_job(spark: SparkSession, tables_dir: str, silver_path:
     return spark.read.schema(schema.silver_schema()).parquet(path)
 
 
+def silver_partition_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows appended by order date; rows per written folder."""
+    path = run_folder(spark, "silver") + "/orders"
+    append_partitioned(refine.with_order_date_parts(silver_of(spark, tables_dir)), path)
+    return partition_counts(spark, path, schema.silver_schema())
+
+
 SILVER_PARTITION_COUNTS_SQL = f"""
 SELECT CAST(year(Order_Date) AS INTEGER) AS year, CAST(month(Order_Date) AS INTEGER) AS month,
        CAST(day(Order_Date) AS INTEGER) AS day, count(*) AS rows
