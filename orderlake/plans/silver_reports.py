@@ -230,3 +230,33 @@ SELECT count(*) AS bronze_rows,
   (SELECT count(*) FROM ({SILVER_LINES_SQL})) AS silver_rows
 FROM order_lines
 """
+
+
+LATE_AFTER_DAYS = 30
+
+
+def late_arrivals_job(spark: SparkSession, tables_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """How far back each ingestion day reaches: silver lines landed, late ones, largest lag.
+
+    A line is late when its order date is more than ``late_after_days`` days before the UTC
+    date it was published. Late lines revise old order-date partitions of silver and old rows
+    of the daily summary; ``oldest_order_date`` is the oldest partition a day's data touched.
+    Lines without an order date or publish time count as landed but not as late.
+    """
+    silver = silver_of(spark, tables_dir)
+    lag = F.datediff(F.to_date("Event_time"), F.col("Order_Date"))
+    return silver.groupBy(F.to_date("ingestion_time").alias("ingestion_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(lag > late_after_days, F.lit(1))).alias("late_lines"),
+        F.max(lag).alias("max_lag_days"),
+        F.min("Order_Date").alias("oldest_order_date"),
+    )
+
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(ingestion_time AS DATE) AS ingestion_date, count(*) AS lines,
+       count(*) FILTER (WHERE CAST(Event_time AS DATE) - Order_Date > {LATE_AFTER_DAYS}) AS late_lines,
+       CAST(max(CAST(Event_time AS DATE) - Order_Date) AS INTEGER) AS max_lag_days,
+       min(Order_Date) AS oldest_order_date
+FROM ({SILVER_LINES_SQL}) GROUP BY 1
+"""

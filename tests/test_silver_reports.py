@@ -19,6 +19,7 @@ CASES = [
     (R.pii_column_drop_job, R.PII_COLUMN_DROP_SQL),
     (R.silver_rows_job, R.SILVER_ROWS_SQL),
     (R.silver_rejects_job, R.SILVER_REJECTS_SQL),
+    (R.late_arrivals_job, R.LATE_ARRIVALS_SQL),
 ]
 
 
