@@ -53,9 +53,15 @@ def stamp_ingestion(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ingestion_time", F.current_timestamp())
 
 
-def bronze_rows(records: DataFrame) -> DataFrame:
-    """Bronze rows of topic records: decoded events, ingestion stamp, event-date parts."""
-    decoded = decode_records(records)
+RECORD_POSITION = ["partition", "offset"]
+
+
+def bronze_rows(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Bronze rows of topic records: decoded events, ingestion stamp, event-date parts.
+
+    Columns of the record named in ``keep`` stay in front of the event fields.
+    """
+    decoded = decode_records(records, keep=keep)
     return refine.with_event_date_parts(stamp_ingestion(decoded))
 
 
@@ -89,22 +95,38 @@ def files_per_folder(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
 
 
-def clustered_by_date(rows: DataFrame, spread: int | None = None) -> DataFrame:
+def clustered_by_date(rows: DataFrame, salt_of: list[str] | None = None, spread: int | None = None) -> DataFrame:
     """Cluster a micro-batch by its date folders, spreading each folder over a few tasks.
 
     Without clustering every task writes a file into every folder it touches. Clustering on the
     date alone would send a hot day, which is most of a batch in a live stream, to one task;
-    a salt from the event id spreads every folder over at most ``spread`` tasks and files
-    (by default an eighth of the shuffle width, so hundreds of tasks on a large cluster).
+    a salt hashed from ``salt_of`` (the event id by default) spreads every folder over at most
+    ``spread`` tasks and files (by default an eighth of the shuffle width, so hundreds of tasks
+    on a large cluster). The salt columns must vary from row to row: bronze uses the record's
+    topic position, because undecodable records all have a null event id.
     """
     width = spread or files_per_folder(rows.sparkSession)
-    salt = F.pmod(F.xxhash64(F.col("Event_id")), F.lit(width))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_of or ["Event_id"])]), F.lit(width))
     return rows.repartition(*[F.col(c) for c in schema.PARTITION_COLUMNS], salt)
 
 
-def start_append(rows: DataFrame, path: str, checkpoint: str, name: str, trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Append a stream to a table partitioned by year, month and day, few files per folder."""
-    clustered = clustered_by_date(rows)
+def start_append(
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    name: str,
+    trigger: Trigger = DRAIN,
+    salt_of: list[str] | None = None,
+) -> StreamingQuery:
+    """Append a stream to a table partitioned by year, month and day, few files per folder.
+
+    Salt columns that are not part of the table (``salt_of`` beyond the table's own columns) are
+    dropped after clustering.
+    """
+    clustered = clustered_by_date(rows, salt_of)
+    helpers = [c for c in (salt_of or []) if c in RECORD_POSITION]
+    if helpers:
+        clustered = clustered.drop(*helpers)
     writer = (
         clustered.writeStream.format("parquet")
         .outputMode("append")
@@ -118,7 +140,8 @@ def start_append(rows: DataFrame, path: str, checkpoint: str, name: str, trigger
 
 def start_bronze(records: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN) -> StreamingQuery:
     use_session_defaults(records.sparkSession)
-    return start_append(bronze_rows(records), lake.bronze, lake.checkpoint("bronze_orders"), "bronze_orders", trigger)
+    rows = bronze_rows(records, keep=RECORD_POSITION)
+    return start_append(rows, lake.bronze, lake.checkpoint("bronze_orders"), "bronze_orders", trigger, RECORD_POSITION)
 
 
 def start_silver(bronze: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN) -> StreamingQuery:
