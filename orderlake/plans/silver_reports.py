@@ -15,7 +15,7 @@ from orderlake.functions.dates import calendar_features
 from orderlake.lake import run_folder, table_path, use_session_defaults
 from orderlake.operators import marts, refine
 from orderlake.operators.privacy import drop_pii
-from orderlake.plans.tables import append_partitioned, partition_counts, replace_partitioned
+from orderlake.plans.tables import append_partitioned, partition_counts, write_partitioned
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,13 +157,15 @@ FROM ({SILVER_LINES_SQL})
 """
 
 
-def silver_batch_rebuild_job(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
-    """Rebuild the whole silver table from bronze in one batch run, replacing what was there.
+def silver_batch_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the whole silver table from bronze in one batch run, as a new table.
 
-    Writes under a fresh folder of the shared root unless ``silver_path`` names the table.
+    The rebuilt table is written to a fresh folder of the shared root, partitioned by order
+    date, and read back; switching readers to it replaces the streamed table without touching
+    the old files.
     """
-    path = silver_path or run_folder(spark, "silver") + "/orders"
-    replace_partitioned(silver_rows_job(spark, tables_dir), path)
+    path = run_folder(spark, "silver") + "/orders"
+    write_partitioned(silver_rows_job(spark, tables_dir), path)
     return spark.read.schema(schema.silver_schema()).parquet(path)
 
 

@@ -2,25 +2,35 @@
 
 The file source remembers in its checkpoint which files it has taken, so after a restart only
 files that arrived since are read. Every micro-batch is scanned with exact line numbers and
-typed like a batch import, then written to its own ``batch=<id>`` folder of the target table
-in overwrite mode: a batch replayed after a failure replaces its own output instead of adding
-a second copy.
+typed like a batch import, then written as a new version folder ``batch=<id>-<token>`` of the
+target table, published by Spark's ``_SUCCESS`` marker (see ``orderlake.plans.versions``). A
+batch replayed after a failure finds its output already published and writes nothing; a crashed
+attempt leaves an unpublished folder that readers skip.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.exports import typed_export
+from orderlake.plans import versions
+from orderlake.schema import export_text_schema
 from orderlake.sources.export_csv import read_export_lines_stream, scan_export_batch
 
+PREFIX = "batch="
+
 
 def _writer(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        spark = batch.sparkSession
+        if batch.isEmpty() or versions.is_published(spark, target, PREFIX, batch_id):
             return
-        typed_export(scan_export_batch(batch)).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
+        typed_export(scan_export_batch(batch)).write.mode("errorifexists").parquet(
+            versions.new_version_path(target, PREFIX, batch_id)
+        )
 
     return write
 
@@ -38,5 +48,9 @@ def start_export_import(spark: SparkSession, folder: str, target: str, checkpoin
 
 
 def read_imported(spark: SparkSession, target: str) -> DataFrame:
-    """The imported lines, without the batch folders they were written to."""
-    return spark.read.parquet(target).drop("batch")
+    """The imported lines of every published batch."""
+    paths = [path for _, path in versions.published(spark, target, PREFIX)]
+    if not paths:
+        return typed_export(spark.createDataFrame([], export_text_schema()))
+    parts = [spark.read.parquet(p) for p in paths]
+    return reduce(DataFrame.unionByName, parts)
