@@ -116,18 +116,6 @@ class LakePaths:
     def checkpoint(self, query: str) -> str:
         return self._at("checkpoints", query)
 
-    def all_paths(self) -> dict[str, str]:
-        return {
-            "topic": self.topic,
-            "bronze": self.bronze,
-            "silver": self.silver,
-            "gold_sales": self.gold_sales,
-            "gold_customers": self.gold_customers,
-            "gold_shipping": self.gold_shipping,
-            "model": self.model,
-            "checkpoints": self._at("checkpoints"),
-        }
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table named ``name`` in a folder of tables."""
