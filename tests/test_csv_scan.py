@@ -87,3 +87,15 @@ def test_scan_fails_without_required_header(spark, tmp_path):
     _write(folder / "a.csv", [h for h in HEADERS if h != "Sales"], [_cells(0)])
     with pytest.raises(MissingHeaderError):
         scan_export_files(spark, str(folder))
+
+
+def test_line_numbers_join_without_shuffling_the_text(spark, tmp_path):
+    from orderlake.sources.export_csv import numbered_lines, read_raw_lines
+
+    folder = tmp_path / "export"
+    folder.mkdir()
+    _write(folder / "a.csv", HEADERS, [_cells(i) for i in range(20)])
+    lines, headers = numbered_lines(read_raw_lines(spark, str(folder)))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert len(headers) == 1 and lines.count() == 21
