@@ -28,9 +28,9 @@ REJECTED_FROM = 0.3
 GRAM_SIZES = (4, 5, 6)
 # A gram tells toxic words if so many toxic documents, and such a share of them, hold it at such
 # odds against clean ones. The share keeps out the words of a text that merely has many copies.
-LEAST_DOCUMENTS = 4
+LEAST_DOCUMENTS = 3
 LEAST_SHARE = 0.01
-LEAST_LOG_ODDS = 4.0
+LEAST_LOG_ODDS = 3.5
 # Bounds of the fitted model: grams kept, and labelled documents of each class that it is fitted on.
 MOST_GRAMS = 50_000
 SAMPLE_DOCUMENTS = 1_500
