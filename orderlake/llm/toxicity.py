@@ -28,16 +28,19 @@ REJECTED_FROM = 0.3
 GRAM_SIZES = (4, 5, 6)
 # A gram tells toxic words if so many toxic documents, and such a share of them, hold it at such
 # odds against clean ones. The share keeps out the words of a text that merely has many copies.
-LEAST_DOCUMENTS = 3
+LEAST_DOCUMENTS = 4
 LEAST_SHARE = 0.01
-LEAST_LOG_ODDS = 3.5
+LEAST_LOG_ODDS = 2.5
+# Grams with less than this part of the strongest gram's log odds are not kept: the more labelled
+# documents there are, the clearer evidence can be asked for.
+LEAST_OF_STRONGEST = 0.5
 # Bounds of the fitted model: grams kept, and labelled documents of each class that it is fitted on.
 MOST_GRAMS = 50_000
-SAMPLE_DOCUMENTS = 1_500
+SAMPLE_DOCUMENTS = 500
 # A chain is a sentence, or so many words of a longer one.
 CHAIN_WORDS = 128
 CACHED_WORDS = 1_000_000
-FIT_STEPS = 150
+FIT_STEPS = 100
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -265,7 +268,7 @@ def trained(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         .select("doc_id", "text", "toxic")
     )
     counts = dict(labelled.groupBy("toxic").count().collect())
-    rows = gram_odds(labelled).orderBy(F.desc("toxic"), "gram").limit(MOST_GRAMS).collect()
+    rows = gram_odds(labelled).orderBy(F.desc("log_odds"), "gram").limit(MOST_GRAMS).collect()
     sample = {
         kind: [
             r["text"]
@@ -278,7 +281,9 @@ def trained(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         for kind in (1, 0)
     }
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    return fitted({r["gram"]: r["log_odds"] for r in rows}, sample[1], sample[0], share)
+    strongest = max((r["log_odds"] for r in rows), default=0.0)
+    grams = {r["gram"]: r["log_odds"] for r in rows if r["log_odds"] >= LEAST_OF_STRONGEST * strongest}
+    return fitted(grams, sample[1], sample[0], share)
 
 
 def scored(text: Column, model: ToxicityModel) -> Column:
