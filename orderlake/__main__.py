@@ -61,8 +61,7 @@ def gold(spark: SparkSession, args) -> None:
     lake = LakePaths(args.root)
     silver_rows = stages.read_silver_stream(spark, lake.silver, args.max_files_per_trigger)
     queries = stages.start_gold(silver_rows, lake, _trigger(args))
-    stages.await_any(spark, queries)
-    stages.await_all(queries)
+    stages.await_until_one_stops(spark, queries, _trigger(args))
 
 
 def train(spark: SparkSession, args) -> None:

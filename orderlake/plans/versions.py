@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_SUCCESS"
 
@@ -25,6 +25,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    _, fs, folder = _fs(spark, path)
+    return fs.exists(folder)
+
+
 def new_version_path(root: str, prefix: str, number: int) -> str:
     """A fresh folder for one write attempt of version ``number``."""
     return f"{root.rstrip('/')}/{prefix}{number:020d}-{uuid.uuid4().hex[:12]}"
@@ -55,6 +60,25 @@ def is_published(spark: SparkSession, root: str, prefix: str, number: int) -> bo
     return any(n == number for n, _ in published(spark, root, prefix))
 
 
+def batch_tag(batch: DataFrame, batch_id: int) -> str:
+    """Name of a micro-batch that no other query, and no other checkpoint, gives to its batches."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    return f"{query.replace('-', '')}.{batch_id}"
+
+
+def new_batch_path(spark: SparkSession, root: str, prefix: str, tag: str) -> str | None:
+    """A fresh folder for a micro-batch's version, or none if the batch is published already.
+
+    Versions are numbered on from the last published one, so they keep growing when a table gets
+    a new checkpoint, whose batch ids start at zero again.
+    """
+    before = published(spark, root, prefix)
+    if any(f"-{tag}-" in path.rsplit("/", 1)[-1] for _, path in before):
+        return None
+    number = before[-1][0] + 1 if before else 0
+    return f"{root.rstrip('/')}/{prefix}{number:020d}-{tag}-{uuid.uuid4().hex[:12]}"
+
+
 def latest(spark: SparkSession, root: str, prefix: str) -> str:
     """Path of the newest published version under ``root``."""
     versions = published(spark, root, prefix)

@@ -6,7 +6,8 @@ splits into blocks like any text file, so one large file is still read by many t
 line's number is its position within its block plus the number of lines of the file's
 earlier blocks: one small aggregate per block (file, block start, line count) gives those
 offsets, and a broadcast join (behind a check of the block count) hands them back to the
-lines, so the files are read twice and never shuffled. The header line of each file decides which
+lines. Both steps read one stored copy of the lines, because Spark may cut the files into other
+blocks when it reads them again, and a line without an offset is an error, never dropped. The header line of each file decides which
 cell holds which field, so files may order their columns differently or carry extra ones; a
 file without a required header fails the scan. Cells are then split by ``from_csv`` with
 double quotes as quote and escape, so quoted commas and doubled quotes survive. Empty cells and
@@ -28,9 +29,9 @@ from orderlake.operators.exports import MissingHeaderError
 ENCODING = "ISO-8859-1"
 _ROW_BITS = (1 << 33) - 1
 
-# Up to this many file blocks, the per-block line offsets are broadcast to the lines; one row
-# per block of ``spark.sql.files.maxPartitionBytes`` keeps this at tens of MB for 100 TB.
-MAX_BROADCAST_BLOCKS = 2_000_000
+# Up to this many file blocks, the per-block line offsets are broadcast to the lines. A row is a
+# path and a few numbers, some 200 bytes, so this keeps the broadcast at tens of MB.
+MAX_BROADCAST_BLOCKS = 200_000
 
 
 def numbered_lines(raw_lines: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -38,9 +39,9 @@ def numbered_lines(raw_lines: DataFrame) -> tuple[DataFrame, list[str]]:
 
     ``raw_lines`` carries ``value``, ``_path`` and ``_block`` (file path and block start).
     Returns ``(source_file, line_no, text, _header)`` rows and the distinct header texts.
-    The per-block table (one row per block, with the file's header taken from its first
-    block) is written to the shared checkpoint folder, which cuts its lineage; lines then
-    need only one more pass over the files.
+    The marked lines and the per-block table (one row per block, with the file's header taken
+    from its first block) are written to the shared checkpoint folder. Lines carry their header
+    by its number among the distinct ones.
     """
     shared_root(raw_lines.sparkSession)
     marked = raw_lines.select(
@@ -49,7 +50,7 @@ def numbered_lines(raw_lines: DataFrame) -> tuple[DataFrame, list[str]]:
         (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))).alias("_row"),
         F.spark_partition_id().alias("_task"),
         F.col("value"),
-    )
+    ).checkpoint()
     blocks = marked.groupBy("_path", "_block", "_task").agg(
         F.min("_row").alias("_first"),
         F.count(F.lit(1)).alias("_lines"),
@@ -65,14 +66,17 @@ def numbered_lines(raw_lines: DataFrame) -> tuple[DataFrame, list[str]]:
         F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
         _latin1(F.max(F.when(F.col("_block") == 0, F.col("_head"))).over(whole_file)).alias("_header"),
     ).checkpoint()
-    small = offsets.count() <= MAX_BROADCAST_BLOCKS
+    small = offsets.limit(MAX_BROADCAST_BLOCKS + 1).count() <= MAX_BROADCAST_BLOCKS
     headers = [r[0] for r in offsets.select("_header").distinct().collect()]
-    joined = marked.join(F.broadcast(offsets) if small else offsets, ["_path", "_block", "_task"])
+    texts = F.array(*map(F.lit, headers)).cast("array<string>")
+    slim = offsets.withColumn("_header", F.array_position(texts, F.col("_header")).cast("int"))
+    joined = marked.join(F.broadcast(slim) if small else slim, ["_path", "_block", "_task"], "left")
+    placed = F.coalesce("_before", F.raise_error(F.lit("an export line has no file block")).cast("long"))
     lines = joined.select(
         F.element_at(F.split(F.col("_path"), "/"), -1).alias("source_file"),
-        (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("long").alias("line_no"),
+        (placed + F.col("_row") - F.col("_first") + F.lit(1)).cast("long").alias("line_no"),
         _latin1(F.col("value")).alias("text"),
-        "_header",
+        F.get(texts, F.col("_header") - 1).alias("_header"),
     )
     return lines, headers
 

@@ -17,7 +17,8 @@ several deliveries. The operator therefore chains two built-in stateful steps, a
 
 All null ids form one group, like every other id. Rows are stamped with the batch clock, so a
 driver clock that steps backwards between two micro-batches would make the second batch late
-against the watermark; run drivers with a monotonic, synchronised clock.
+against the watermark. ``wait_for_clock`` keeps a query from starting before the clock has passed
+its checkpoint's watermark, and ``require_none_late`` raises an error if rows were dropped as late.
 
 ``within_horizon`` bounds the id state instead: ids are remembered only for a horizon of event
 time, using Spark's built-in ``dropDuplicatesWithinWatermark``.
@@ -25,8 +26,13 @@ time, using Spark's built-in ``dropDuplicatesWithinWatermark``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from orderlake.plans import versions
 
 _BATCH = "__batch_clock"
 _ROW = "__first_row"
@@ -42,6 +48,31 @@ def first_seen(stream: DataFrame, key: str = "Event_id", delivered: str = "inges
     return earliest.select(f"{_ROW}.*").dropDuplicates([key])
 
 
+def checkpoint_watermark(spark: SparkSession, checkpoint: str) -> float:
+    """The watermark that a query's checkpoint holds, in seconds since 1970; 0 without one."""
+    if not versions.exists(spark, f"{checkpoint}/offsets"):
+        return 0.0
+    lines = spark.read.text(f"{checkpoint}/offsets").where(F.col("value").contains("batchWatermarkMs"))
+    newest = lines.agg(F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("long"))).first()[0]
+    return (newest or 0) / 1000
+
+
+def wait_for_clock(spark: SparkSession, checkpoint: str, most_seconds: float = 60.0) -> None:
+    """Wait until the clock has passed the checkpoint's watermark; an error if that takes too long."""
+    behind = checkpoint_watermark(spark, checkpoint) - time.time()
+    if behind > most_seconds:
+        raise RuntimeError(f"the clock is {behind:.0f} s behind the watermark of {checkpoint}; new rows would be lost")
+    if behind >= 0:
+        time.sleep(behind + 0.001)
+
+
+def require_none_late(query: StreamingQuery) -> None:
+    """Raise an error if the query's recent micro-batches dropped rows behind the watermark."""
+    late = sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
+    if late:
+        raise RuntimeError(f"{query.name} dropped {late} rows as late")
+
+
 def within_horizon(stream: DataFrame, horizon: str = "7 days", key: str = "Event_id", event_time: str = "Event_time") -> DataFrame:
     """Deduplicate by ``key`` remembering each id only for ``horizon`` of event time.
 

@@ -2,17 +2,17 @@
 
 The file source remembers in its checkpoint which files it has taken, so after a restart only
 files that arrived since are read. Every micro-batch is scanned with exact line numbers and
-typed like a batch import, then written as a new version folder ``batch=<id>-<token>`` of the
+typed like a batch import, then written as a new version folder ``batch=<number>-<query>.<id>-<token>`` of the
 target table, published by Spark's ``_SUCCESS`` marker (see ``orderlake.plans.versions``). A
 batch replayed after a failure finds its output already published and writes nothing; a crashed
-attempt leaves an unpublished folder that readers skip.
+attempt leaves an unpublished folder that readers skip. With a new checkpoint on an existing table,
+files whose names were imported before are left out of its first batch.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.exports import typed_export
@@ -26,11 +26,16 @@ PREFIX = "batch="
 def _writer(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty() or versions.is_published(spark, target, PREFIX, batch_id):
+        path = versions.new_batch_path(spark, target, PREFIX, versions.batch_tag(batch, batch_id))
+        if path is None or batch.isEmpty():
             return
-        typed_export(scan_export_batch(batch)).write.mode("errorifexists").parquet(
-            versions.new_version_path(target, PREFIX, batch_id)
-        )
+        if batch_id == 0:  # a new checkpoint reads every file again
+            imported = read_imported(spark, target).select("source_file").distinct()
+            name = F.element_at(F.split("_path", "/"), -1)
+            batch = batch.join(imported, name == F.col("source_file"), "left_anti")
+            if batch.isEmpty():
+                return
+        typed_export(scan_export_batch(batch)).write.mode("errorifexists").parquet(path)
 
     return write
 
@@ -52,5 +57,4 @@ def read_imported(spark: SparkSession, target: str) -> DataFrame:
     paths = [path for _, path in versions.published(spark, target, PREFIX)]
     if not paths:
         return typed_export(spark.createDataFrame([], export_text_schema()))
-    parts = [spark.read.parquet(p) for p in paths]
-    return reduce(DataFrame.unionByName, parts)
+    return spark.read.parquet(*paths)

@@ -26,7 +26,7 @@ from orderlake import schema
 from orderlake.functions.codec import decode_records
 from orderlake.lake import LakePaths, use_session_defaults
 from orderlake.operators import marts, refine
-from orderlake.streaming.dedup import first_seen
+from orderlake.streaming.dedup import first_seen, require_none_late, wait_for_clock
 from orderlake.streaming.snapshot import SnapshotSink
 
 
@@ -146,6 +146,7 @@ def start_bronze(records: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN)
 
 def start_silver(bronze: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN) -> StreamingQuery:
     use_session_defaults(bronze.sparkSession)
+    wait_for_clock(bronze.sparkSession, lake.checkpoint("silver_orders"))
     return start_append(silver_rows(bronze), lake.silver, lake.checkpoint("silver_orders"), "silver_orders", trigger)
 
 
@@ -194,15 +195,33 @@ def await_any(spark: SparkSession, queries: list[StreamingQuery], poll_seconds:
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Block until every query has stopped, raising the first error."""
+    """Block until every query has stopped, raising the first error.
+
+    Rows that a query dropped as late are an error too: no stage of the lake may lose any.
+    """
     for q in queries:
         q.awaitTermination()
+        require_none_late(q)
+
+
+def await_until_one_stops(spark: SparkSession, queries: list[StreamingQuery], trigger: Trigger = DRAIN) -> None:
+    """Return when any query stops, leaving none running.
+
+    Queries that drain what is there are left to finish; continuous ones are stopped. If the query
+    that stopped has failed, the others are stopped and its error is raised.
+    """
+    try:
+        await_any(spark, queries)
+        if trigger.available_now:
+            await_all(queries)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def run_lake(spark: SparkSession, records: DataFrame, lake: LakePaths, max_files_per_trigger: int | None = None) -> None:
     """Drain the topic through bronze, silver and the three gold tables, stage after stage."""
     await_all([start_bronze(records, lake)])
     await_all([start_silver(read_bronze_stream(spark, lake.bronze, max_files_per_trigger), lake)])
-    gold = start_gold(read_silver_stream(spark, lake.silver, max_files_per_trigger), lake)
-    await_any(spark, gold)
-    await_all(gold)
+    await_until_one_stops(spark, start_gold(read_silver_stream(spark, lake.silver, max_files_per_trigger), lake))
