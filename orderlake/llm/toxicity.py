@@ -218,8 +218,10 @@ def fitted(grams: dict[str, float], toxic: list[str], clean: list[str], toxic_sh
     In toxic texts, words with evidence are taken as toxic. ``toxic_share`` is the share of toxic
     documents among all labelled ones, to which the classes are weighted back.
     """
-    words = [t.split() for t in [*toxic, *clean]]
     evidence = WordEvidence(grams)
+    if not toxic or not clean:
+        return ToxicityModel(evidence, np.zeros(5), np.array([10.0 if toxic else -10.0, 0.0]))
+    words = [t.split() for t in [*toxic, *clean]]
     chains = Chains.of(words, evidence)
     ends = np.cumsum(list(map(len, words)))
     document = np.searchsorted(ends, chains.places, side="right")

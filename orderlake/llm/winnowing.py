@@ -47,15 +47,20 @@ def chosen_grams(hashes: Column, k: int, window: int) -> Column:
     reach = 1
     while reach < window:  # each step joins two neighbouring spans of windows into a longer one
         shift = min(reach, window - reach)
-        smallest = bind(smallest, lambda a, s=shift: _least_of_shifted(a, s))
+        smallest = bind(smallest, _least_with_later(shift))
         reach += shift
     windows = F.greatest(full - (window - 1), F.lit(1))
     return F.array_distinct(F.slice(smallest, F.lit(1), windows))
 
 
-def _least_of_shifted(values: Column, shift: int) -> Column:
-    later = F.slice(values, F.lit(shift + 1), F.greatest(F.size(values), F.lit(1)))
-    return F.zip_with(values, later, lambda a, b: F.least(a, b))
+def _least_with_later(shift: int) -> Callable[[Column], Column]:
+    """Each value, or the one ``shift`` places later if that is smaller."""
+
+    def least(values: Column) -> Column:
+        later = F.slice(values, F.lit(shift + 1), F.greatest(F.size(values), F.lit(1)))
+        return F.zip_with(values, later, lambda a, b: F.least(a, b))
+
+    return least
 
 
 def gram_position(chosen: Column) -> Column:
