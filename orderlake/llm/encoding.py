@@ -9,11 +9,15 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+# A byte-level tokenizer always starts anew before a space that a word follows, after a word that
+# white space follows, and after a single line break between words.
+BORDERS = re.compile(r"(?= \S)|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
@@ -42,6 +46,7 @@ class Encoder:
         added = [t["content"] for t in settings.get("added_tokens", [])]
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
         self.known: dict[str, tuple[bytes, bytes, bytes]] = {}
+        self.known_ids: dict[str, bytes] = {}
 
     def _encoded(self, piece: str) -> tuple[bytes, bytes, bytes]:
         """Ids, first characters and ends of a piece's tokens, as little-endian 32-bit integers."""
@@ -57,15 +62,21 @@ class Encoder:
         return found
 
     def _pieces(self, text: str) -> list[str]:
-        """The text cut before each space that a word follows; runs of white space stay whole."""
+        """The text cut at ``BORDERS``; longer runs of white space stay whole."""
         if not self.by_piece or (self.added and self.added.search(text)):
             return [text]
-        return re.split(r"(?= \S)", text)
+        return BORDERS.split(text)
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        known, encoded = self.known.get, self._encoded
-        return b"".join([(known(p) or encoded(p))[0] for p in self._pieces(text)])
+        pieces, known = self._pieces(text), self.known_ids
+        if new := list(set(pieces).difference(known)):
+            if len(known) + len(new) > REMEMBERED:
+                known.clear()
+                new = list(set(pieces))
+            for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                known[piece] = array("I", encoding.ids).tobytes()
+        return b"".join(map(known.__getitem__, pieces))
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """First character and end of each token."""
