@@ -55,7 +55,10 @@ def test_a_new_checkpoint_publishes_newer_snapshots(spark, tmp_path):
 def test_only_whole_json_objects_decode(spark):
     # Malformed values, made up for this test.
     values = ['{"Customer_Id":1} trailing', "{'Customer_Id':1}", '{"Customer_Id":1,"Event_time":5}', '{"Customer_Id":2}']
+    values.append('{"Sales" : "12.5","Type":"\\"Sales\\":\\"1\\"","Product_Price":12.5,"Customer_Id":3}')
     records = spark.createDataFrame([(i, bytearray(v, "utf-8")) for i, v in enumerate(values)], "n int, value binary")
     rows = {r["n"]: r for r in decode_records(records, keep=["n"]).collect()}
-    assert [rows[i]["Customer_Id"] for i in range(4)] == [None, None, 1, 2]
+    assert [rows[i]["Customer_Id"] for i in range(5)] == [None, None, 1, 2, 3]
     assert rows[2]["Event_time"] is None
+    assert rows[4]["Sales"] is None and float(rows[4]["Product_Price"]) == 12.5
+    assert rows[4]["Type"] == '"Sales":"1"'
