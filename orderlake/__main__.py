@@ -4,12 +4,15 @@
     python -m orderlake bronze  --root ROOT [--kafka HOST:PORT] [--continuous]
     python -m orderlake silver  --root ROOT [--continuous] [--max-files-per-trigger N]
     python -m orderlake gold    --root ROOT [--continuous] [--max-files-per-trigger N]
+    python -m orderlake rebuild --root ROOT
+    python -m orderlake import  --export-dir DIR --root ROOT
     python -m orderlake train   --root ROOT
 
 ``publish`` imports export CSV files and publishes them as keyed JSON records to the topic.
 ``bronze``, ``silver`` and ``gold`` run the streaming stages under the lake root, draining the
 available input and stopping unless ``--continuous`` is given; ``gold`` runs its three queries
-concurrently and returns when any of them stops. ``train`` fits the sales model on silver,
+concurrently and returns when any of them stops. ``rebuild`` computes silver anew from all of bronze
+and replaces it for readers; ``import`` adds export files straight to silver. ``train`` fits the sales model on silver,
 logs the holdout RMSE and saves the model under the root. Without ``--kafka`` the topic is a
 folder of record files under the root.
 """
@@ -24,8 +27,10 @@ from pyspark.sql import SparkSession
 from orderlake import schema
 from orderlake.lake import LakePaths, use_session_defaults
 from orderlake.ml import sales_model
+from orderlake.operators import refine
 from orderlake.operators.exports import import_export
-from orderlake.plans.export_jobs import export_records
+from orderlake.plans.export_jobs import export_records, import_into_silver
+from orderlake.plans.silver_table import read_silver, replace_silver
 from orderlake.sources.export_csv import scan_export_files
 from orderlake.sources.topic import DEFAULT_TOPIC, publish_to_folder, publish_to_kafka, read_kafka_stream, read_record_files_stream
 from orderlake.streaming import stages
@@ -64,9 +69,19 @@ def gold(spark: SparkSession, args) -> None:
     stages.await_until_one_stops(spark, queries, _trigger(args))
 
 
+def rebuild(spark: SparkSession, args) -> None:
+    lake = LakePaths(args.root)
+    bronze_rows = spark.read.schema(schema.bronze_file_schema()).parquet(lake.bronze)
+    replace_silver(refine.rebuilt_silver(bronze_rows), lake)
+
+
+def import_lines(spark: SparkSession, args) -> None:
+    import_into_silver(import_export(scan_export_files(spark, args.export_dir)), LakePaths(args.root))
+
+
 def train(spark: SparkSession, args) -> None:
     lake = LakePaths(args.root)
-    silver_rows = spark.read.schema(schema.silver_schema()).parquet(lake.silver)
+    silver_rows = read_silver(spark, lake)
     training, holdout = sales_model.split(sales_model.training_rows(silver_rows))
     model = sales_model.fit_sales_model(training)
     error = sales_model.rmse(sales_model.score(model, holdout))
@@ -75,7 +90,7 @@ def train(spark: SparkSession, args) -> None:
     print(f"RMSE: {error}")
 
 
-COMMANDS = {"publish": publish, "bronze": bronze, "silver": silver, "gold": gold, "train": train}
+COMMANDS = {"publish": publish, "bronze": bronze, "silver": silver, "gold": gold, "rebuild": rebuild, "import": import_lines, "train": train}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -84,7 +99,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root", required=True, help="lake root: any Hadoop file system URI")
     parser.add_argument("--kafka", help="Kafka bootstrap servers; without it the topic is a folder")
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
-    parser.add_argument("--export-dir", help="folder of export CSV files (publish)")
+    parser.add_argument("--export-dir", help="folder of export CSV files (publish, import)")
     parser.add_argument("--continuous", action="store_true", help="keep streaming instead of draining")
     parser.add_argument("--interval", default=None, help="processing-time trigger, e.g. '1 minute'")
     parser.add_argument(

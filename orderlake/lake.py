@@ -97,6 +97,16 @@ class LakePaths:
     def silver(self) -> str:
         return self._at("silver", "orders")
 
+    @property
+    def silver_rebuilds(self) -> str:
+        """Whole rebuilds of the silver table, each a published version."""
+        return self._at("silver", "rebuilds")
+
+    @property
+    def silver_imports(self) -> str:
+        """Silver lines imported from the export."""
+        return self._at("silver", "imports")
+
     @property
     def gold_sales(self) -> str:
         return self._at("gold", "sales_summary")

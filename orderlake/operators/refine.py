@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake import schema
 from orderlake.functions.dates import date_parts
 
 
@@ -75,3 +76,13 @@ def with_event_date_parts(rows: DataFrame) -> DataFrame:
 def with_order_date_parts(rows: DataFrame) -> DataFrame:
     """Silver partition columns: calendar parts of the order date, replacing event-date ones."""
     return with_date_parts(rows, "Order_Date")
+
+
+def rebuilt_silver(bronze: DataFrame) -> DataFrame:
+    """The silver table that the stream would hold after all of ``bronze``, as one batch.
+
+    ``bronze`` has the columns of the bronze files, with each record's place in the topic.
+    """
+    place = list(schema.RECORD_ORDER.values())
+    first = keep_first(valid_orders(bronze), ["Event_id"], [F.col("ingestion_time").asc_nulls_last(), *place])
+    return with_order_date_parts(first.drop(*place))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schema
-from orderlake.lake import run_folder, table_path, use_session_defaults
+from orderlake.lake import LakePaths, run_folder, table_path, use_session_defaults
 from orderlake.operators import marts, refine
 from orderlake.operators.exports import (
     envelope_ids,
@@ -22,6 +22,7 @@ from orderlake.operators.exports import (
     with_envelope,
 )
 from orderlake.functions.codec import encode_key, encode_value
+from orderlake.plans.silver_table import add_to_silver, imported_lines
 from orderlake.sources.topic import RECORD_SCHEMA, publish_to_folder
 
 
@@ -105,10 +106,23 @@ def first_export_of_each_line(lines: DataFrame) -> DataFrame:
     return refine.keep_first(keyed, keys, ["source_file", "line_no"]).drop(*keys)
 
 
+def import_into_silver(lines: DataFrame, lake: LakePaths) -> None:
+    """Add imported export lines to the lake's silver table, except events that it holds already.
+
+    A line without an order or item id is named after its place in the export, so that the same
+    file adds it once only.
+    """
+    place = F.concat(F.lit("line-"), F.col("source_file"), F.lit(":"), F.col("line_no").cast("string"))
+    both = F.col("Order_Id").isNotNull() & F.col("Order_Item_Id").isNotNull()
+    events = published_events(first_export_of_each_line(lines))
+    add_to_silver(events.withColumn("Event_id", F.when(both, F.col("Event_id")).otherwise(place)), lake)
+
+
 def export_to_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines that reach silver: valid, and counted once however often exported."""
-    kept = first_export_of_each_line(import_export(read_export(spark, tables_dir)))
-    return kept.select("source_file", "line_no", "Order_Id", "Order_Item_Id", "Order_Date", "Sales")
+    """Export lines appended to a new silver table: valid, and once however often exported."""
+    lake = LakePaths(run_folder(spark, "lake"))
+    import_into_silver(import_export(read_export(spark, tables_dir)), lake)
+    return imported_lines(spark, lake).select("source_file", "line_no", "Order_Id", "Order_Item_Id", "Order_Date", "Sales")
 
 
 def export_daily_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from orderlake import schema
 from orderlake.functions.dates import calendar_features
-from orderlake.lake import run_folder, table_path, use_session_defaults
+from orderlake.lake import LakePaths, run_folder, table_path, use_session_defaults
 from orderlake.operators import marts, refine
 from orderlake.operators.privacy import drop_pii
-from orderlake.plans.tables import append_partitioned, partition_counts, write_partitioned
+from orderlake.plans.silver_table import read_silver, replace_silver
+from orderlake.plans.tables import append_partitioned, partition_counts
 
 
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,15 +159,14 @@ FROM ({SILVER_LINES_SQL})
 
 
 def silver_batch_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the whole silver table from bronze in one batch run, as a new table.
+    """Rebuild the whole silver table from bronze in one batch run; the table that readers then get.
 
-    The rebuilt table is written to a fresh folder of the shared root, partitioned by order
-    date, and read back; switching readers to it replaces the streamed table without touching
-    the old files.
+    The rebuild is written under a new lake root, partitioned by order date, and published as
+    the lake's silver table.
     """
-    path = run_folder(spark, "silver") + "/orders"
-    write_partitioned(silver_rows_job(spark, tables_dir), path)
-    return spark.read.schema(schema.silver_schema()).parquet(path)
+    lake = LakePaths(run_folder(spark, "lake"))
+    replace_silver(silver_rows_job(spark, tables_dir), lake)
+    return read_silver(spark, lake)
 
 
 def silver_partition_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,6 +136,22 @@ def bronze_schema() -> T.StructType:
     )
 
 
+# Where a record stands in its topic: the record's columns, and their names in the bronze files.
+RECORD_ORDER = {"timestamp": "record_time", "partition": "record_partition", "offset": "record_offset"}
+
+
+def bronze_file_schema() -> T.StructType:
+    """Bronze rows with their place in the topic, which orders copies that arrive together."""
+    return T.StructType(
+        [
+            *bronze_schema().fields,
+            T.StructField("record_time", T.TimestampType(), True),
+            T.StructField("record_partition", T.IntegerType(), True),
+            T.StructField("record_offset", T.LongType(), True),
+        ]
+    )
+
+
 def lines_schema() -> T.StructType:
     """Event fields and the ingestion stamp: a bronze row without its partition columns."""
     return T.StructType(list(event_schema().fields) + [T.StructField("ingestion_time", T.TimestampType(), True)])

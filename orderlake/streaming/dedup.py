@@ -39,11 +39,17 @@ _ROW = "__first_row"
 _NEVER = "9999-12-31 23:59:59"
 
 
-def first_seen(stream: DataFrame, key: str = "Event_id", delivered: str = "ingestion_time") -> DataFrame:
-    """One row per ``key`` over the whole stream: the first delivered; later copies are dropped."""
-    columns = stream.columns
+def first_seen(
+    stream: DataFrame, key: str = "Event_id", delivered: str = "ingestion_time", then: list[str] | None = None
+) -> DataFrame:
+    """One row per ``key`` over the whole stream: the first delivered; later copies are dropped.
+
+    Columns named in ``then`` order the rows of one delivery, and are left out of the result.
+    """
+    then = then or []
+    columns = [c for c in stream.columns if c not in then]
     clocked = stream.withColumn(_BATCH, F.current_timestamp()).withWatermark(_BATCH, "0 seconds")
-    order = F.coalesce(F.col(delivered), F.lit(_NEVER).cast("timestamp"))
+    order = F.struct(F.coalesce(F.col(delivered), F.lit(_NEVER).cast("timestamp")).alias(delivered), *then)
     earliest = clocked.groupBy(key, _BATCH).agg(F.min_by(F.struct(*columns), order).alias(_ROW))
     return earliest.select(f"{_ROW}.*").dropDuplicates([key])
 

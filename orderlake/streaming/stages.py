@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderlake import schema
 from orderlake.functions.codec import decode_records
@@ -53,25 +54,26 @@ def stamp_ingestion(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ingestion_time", F.current_timestamp())
 
 
-RECORD_POSITION = ["partition", "offset"]
+RECORD_PLACE = list(schema.RECORD_ORDER.values())
 
 
-def bronze_rows(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def bronze_rows(records: DataFrame) -> DataFrame:
     """Bronze rows of topic records: decoded events, ingestion stamp, event-date parts.
 
-    Columns of the record named in ``keep`` stay in front of the event fields.
+    Each row keeps its record's time, partition and offset.
     """
-    decoded = decode_records(records, keep=keep)
+    decoded = decode_records(records.withColumnsRenamed(schema.RECORD_ORDER), keep=RECORD_PLACE)
     return refine.with_event_date_parts(stamp_ingestion(decoded))
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
     """Silver rows of a bronze stream: valid lines, first delivery per event id, order-date parts.
 
-    Validation comes first, so an invalid copy never hides a later valid one.
+    Validation comes first, so an invalid copy never hides a later valid one. Of copies that were
+    ingested together, the earliest record counts.
     """
-    lines = bronze.select(*schema.EVENT_NAMES, "ingestion_time")
-    return refine.with_order_date_parts(first_seen(refine.valid_orders(lines)))
+    lines = bronze.select(*schema.EVENT_NAMES, "ingestion_time", *RECORD_PLACE)
+    return refine.with_order_date_parts(first_seen(refine.valid_orders(lines), then=RECORD_PLACE))
 
 
 def gold_rows(silver: DataFrame) -> dict[str, DataFrame]:
@@ -81,15 +83,21 @@ def gold_rows(silver: DataFrame) -> dict[str, DataFrame]:
 
 def read_bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow a bronze table: each committed file once, uncommitted files ignored."""
-    reader = spark.readStream.schema(schema.bronze_schema()).format("parquet")
+    return _follow(spark, path, schema.bronze_file_schema(), max_files_per_trigger)
+
+
+def read_silver_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow a silver table like a bronze one."""
+    return _follow(spark, path, schema.silver_schema(), max_files_per_trigger)
+
+
+def _follow(spark: SparkSession, path: str, columns: StructType, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(columns).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
 
 
-read_silver_stream = read_bronze_stream
-
-
 def files_per_folder(spark: SparkSession) -> int:
     """Files a micro-batch may write into one date folder: an eighth of the shuffle width."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
@@ -118,17 +126,9 @@ def start_append(
     trigger: Trigger = DRAIN,
     salt_of: list[str] | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a table partitioned by year, month and day, few files per folder.
-
-    Salt columns that are not part of the table (``salt_of`` beyond the table's own columns) are
-    dropped after clustering.
-    """
-    clustered = clustered_by_date(rows, salt_of)
-    helpers = [c for c in (salt_of or []) if c in RECORD_POSITION]
-    if helpers:
-        clustered = clustered.drop(*helpers)
+    """Append a stream to a table partitioned by year, month and day, few files per folder."""
     writer = (
-        clustered.writeStream.format("parquet")
+        clustered_by_date(rows, salt_of).writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -140,8 +140,8 @@ def start_append(
 
 def start_bronze(records: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN) -> StreamingQuery:
     use_session_defaults(records.sparkSession)
-    rows = bronze_rows(records, keep=RECORD_POSITION)
-    return start_append(rows, lake.bronze, lake.checkpoint("bronze_orders"), "bronze_orders", trigger, RECORD_POSITION)
+    rows = bronze_rows(records)
+    return start_append(rows, lake.bronze, lake.checkpoint("bronze_orders"), "bronze_orders", trigger, RECORD_PLACE)
 
 
 def start_silver(bronze: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN) -> StreamingQuery:
