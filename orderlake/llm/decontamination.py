@@ -160,7 +160,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .distinct()
         .join(small_side(items.select("passage_id", "item_ids")), "passage_id")
         .groupBy("doc_id")
-        .agg(F.array_sort(F.flatten(F.collect_list("item_ids"))).alias("item_ids"))
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
     )
     return hit.join(named, "doc_id")
 

@@ -141,7 +141,8 @@ def test_components_of_a_long_chain(spark):
 
 def test_decontamination_finds_every_passage(spark, documents):
     item, short = prose(50, 40), "Rare, Short passage!"
-    benchmark = spark.createDataFrame([(1, item), (2, item.upper()), (3, short), (4, None), (5, "")], "item_id bigint, text string")
+    items = [(1, item), (2, item.upper()), (3, short), (4, None), (5, ""), (6, "left half"), (6, "right half")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     passage = " ".join(item.split()[5:18])
     rows = documents(
         [
@@ -150,11 +151,12 @@ def test_decontamination_finds_every_passage(spark, documents):
             (11, prose(1, 60) + " " + " ".join(item.split()[5:17]) + " " + prose(2, 60), "a"),
             (12, prose(3, 2000) + " " + passage, "a"),
             (13, "x rare short-passage y", "a"),
+            (14, "left half, right half", "a"),
         ]
     )
     found = {r["doc_id"]: r for r in decontamination.contamination(rows, benchmark).collect()}
     assert {i: (r["n_hit"], r["item_ids"]) for i, r in found.items()} == {
-        10: (13, ["1", "2"]), 12: (13, ["1", "2"]), 13: (3, ["3"])
+        10: (13, ["1", "2"]), 12: (13, ["1", "2"]), 13: (3, ["3"]), 14: (4, ["6"])
     }
     kept = decontamination.decontaminated(rows, benchmark)
     assert kept.columns == rows.columns
