@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from functools import cache
 
 import numpy as np
@@ -19,8 +18,8 @@ from tokenizers import Tokenizer
 # white space follows, and after a single line break between words.
 BORDERS = re.compile(r"(?= \S)|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)")
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Pieces that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+# Characters of pieces that a worker remembers before it starts afresh.
+REMEMBERED = 5_000_000
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -36,57 +35,64 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         settings = json.loads(definition)
         before = settings.get("pre_tokenizer") or {}
+        added = settings.get("added_tokens", [])
+        self.added = re.compile("|".join(re.escape(t["content"]) for t in added))
+        # An added token without conditions keeps the pieces apart when they are encoded together.
+        apart = [t for t in added if not (t.get("lstrip") or t.get("rstrip") or t.get("single_word"))]
+        self.apart = apart[0] if apart else None
         self.by_piece = (
-            before.get("type") == "ByteLevel"
+            bool(apart)
+            and before.get("type") == "ByteLevel"
             and before.get("use_regex", True)
             and not before.get("add_prefix_space")
             and not settings.get("normalizer")
             and not settings.get("post_processor")
         )
-        added = [t["content"] for t in settings.get("added_tokens", [])]
-        self.added = re.compile("|".join(map(re.escape, added))) if added else None
-        self.known: dict[str, tuple[bytes, bytes, bytes]] = {}
-        self.known_ids: dict[str, bytes] = {}
-
-    def _encoded(self, piece: str) -> tuple[bytes, bytes, bytes]:
-        """Ids, first characters and ends of a piece's tokens, as little-endian 32-bit integers."""
-        found = self.known.get(piece)
-        if found is None:
-            encoding = self.tokenizer.encode(piece, add_special_tokens=False)
-            spans = np.array(encoding.offsets, "<i4").reshape(-1, 2)
-            found = np.array(encoding.ids, "<u4").tobytes(), spans[:, 0].tobytes(), spans[:, 1].tobytes()
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            if len(piece) < 100:
-                self.known[piece] = found
-        return found
-
-    def _pieces(self, text: str) -> list[str]:
-        """The text cut at ``BORDERS``; longer runs of white space stay whole."""
-        if not self.by_piece or (self.added and self.added.search(text)):
-            return [text]
-        return BORDERS.split(text)
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level token is written with one character per byte.
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.known: dict[str, bytes] = {}
+        self.known_characters = 0
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces, which are encoded together."""
+        self.known_characters += sum(map(len, pieces))
+        ids = np.frombuffer(self._whole(self.apart["content"].join(pieces)), "<u4")
+        ends = [*np.flatnonzero(ids == self.apart["id"]).tolist(), len(ids)]
+        starts = [0, *[end + 1 for end in ends]]
+        data = ids.tobytes()
+        self.known.update(zip(pieces, [data[4 * a : 4 * b] for a, b in zip(starts, ends)]))
+
+    def _whole(self, text: str) -> bytes:
+        # A batch of one: only batches can leave out the offsets.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _has_pieces(self, text: str) -> bool:
+        return self.by_piece and not self.added.search(text)
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        pieces, known = self._pieces(text), self.known_ids
-        if new := list(set(pieces).difference(known)):
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(pieces))
-            for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = array("I", encoding.ids).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        if not self._has_pieces(text):
+            return self._whole(text)
+        pieces = BORDERS.split(text)
+        if new := set(pieces).difference(self.known):
+            if self.known_characters > REMEMBERED:
+                self.known, self.known_characters = {}, 0
+                new = set(pieces)
+            self._learn(list(new))
+        return b"".join(map(self.known.__getitem__, pieces))
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """First character and end of each token."""
-        pieces = self._pieces(text)
-        found = [self._encoded(p) for p in pieces]
-        counts = np.fromiter((len(f[0]) // 4 for f in found), np.int64, len(found))
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        offsets = np.repeat(np.cumsum(lengths) - lengths, counts)
-        first, end = (np.frombuffer(b"".join([f[i] for f in found]), "<i4") for i in (1, 2))
-        return first + offsets, end + offsets
+        """First character and end of each token; a character cut by tokens belongs to each of them."""
+        if not self._has_pieces(text):
+            offsets = self.tokenizer.encode(text, add_special_tokens=False).offsets
+            return tuple(np.array(offsets, np.int64).reshape(-1, 2).T)
+        lengths = self.token_bytes[np.frombuffer(self.ids(text), "<u4")]
+        ends = np.cumsum(lengths)
+        starts_character = np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80
+        character = np.cumsum(starts_character) - 1
+        return character[ends - lengths], character[ends - 1] + 1
 
 
 @cache

@@ -190,7 +190,7 @@ def test_encoder_equals_the_tokenizer():
     for text in ["", " ", "a  b", "It's \n\n 12 été<|endoftext|> x ", "\tx   y\n z  w\x1c q", "日本 語 👍🏽 ok", prose(1, 500)]:
         expected = whole.encode(text, add_special_tokens=False)
         assert np.frombuffer(ours.ids(text), "<u4").tolist() == expected.ids, text
-        assert len(ours.spans(text)[0]) == len(expected.ids)
+        assert list(zip(*map(np.ndarray.tolist, ours.spans(text)))) == expected.offsets, text
 
 
 def test_token_blocks_round_trip(spark, documents, tmp_path, monkeypatch):
