@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 BORDERS = re.compile(r"(?= \S)|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Characters of pieces that a worker remembers before it starts afresh.
-REMEMBERED = 5_000_000
+REMEMBERED = 10_000_000
 
 
 def tokenizer_definition(path: str | None = None) -> str:
