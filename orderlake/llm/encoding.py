@@ -1,7 +1,7 @@
 """Whole-text encoding with a public tokenizer, fast enough for large tables.
 
 Byte-level tokenizers never join characters across a space before a word, so a text's ids are
-those of its space-separated pieces in a row. Pieces repeat, so each worker remembers theirs.
+those of its words in a row. Pieces repeat, so each worker remembers theirs.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# A byte-level tokenizer always starts anew before a space that a word follows, after a word that
-# white space follows, and after a single line break between words.
-BORDERS = re.compile(r"(?= \S)|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)")
+# A byte-level tokenizer always starts anew where one of these pieces ends: a word before a full stop
+# or comma, a run without white space, each with one space before it, or the white space between.
+# Unlike Python's, its white space leaves out the separators \x1c to \x1f.
+BLANK, SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+PIECES = re.compile(rf" ?[^\W\d_]++(?=[.,])| ?{SOLID}++|{BLANK}+(?!{SOLID})|{BLANK}+")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Characters of pieces that a worker remembers before it starts afresh.
 REMEMBERED = 10_000_000
@@ -75,7 +77,7 @@ class Encoder:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not self._has_pieces(text):
             return self._whole(text)
-        pieces = BORDERS.split(text)
+        pieces = PIECES.findall(text)
         if new := set(pieces).difference(self.known):
             if self.known_characters > REMEMBERED:
                 self.known, self.known_characters = {}, 0

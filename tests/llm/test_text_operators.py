@@ -187,7 +187,7 @@ def test_toxic_words_are_found_in_held_out_texts(spark, documents):
 def test_encoder_equals_the_tokenizer():
     definition = tokenizer_definition()
     whole, ours = Tokenizer.from_str(definition), Encoder(definition)
-    for text in ["", " ", "a  b", "It's \n\n 12 été<|endoftext|> x ", "\tx   y\n z  w\x1c q", "日本 語 👍🏽 ok", prose(1, 500)]:
+    for text in ["", " ", "a  b", "It's \n\n 12 été<|endoftext|> x ", "\tx   y\n z  w\x1c q", "日本 語 👍🏽 ok", prose(1, 500), "x²., y,'s a.b,c \n d \n", "é.'ll _a, ١٢,\x85\xa0r"]:
         expected = whole.encode(text, add_special_tokens=False)
         assert np.frombuffer(ours.ids(text), "<u4").tolist() == expected.ids, text
         assert list(zip(*map(np.ndarray.tolist, ours.spans(text)))) == expected.offsets, text
