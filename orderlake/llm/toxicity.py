@@ -31,9 +31,6 @@ GRAM_SIZES = (4, 5, 6)
 LEAST_DOCUMENTS = 4
 LEAST_SHARE = 0.01
 LEAST_LOG_ODDS = 2.5
-# Grams with less than this part of the strongest gram's log odds are not kept: the more labelled
-# documents there are, the clearer evidence can be asked for.
-LEAST_OF_STRONGEST = 0.5
 # Bounds of the fitted model: grams kept, and labelled documents of each class that it is fitted on.
 MOST_GRAMS = 50_000
 SAMPLE_DOCUMENTS = 500
@@ -216,7 +213,8 @@ def fitted(grams: dict[str, float], toxic: list[str], clean: list[str], toxic_sh
     """Fit the chain on the words of labelled texts, then the score on the texts' labels.
 
     In toxic texts, words with evidence are taken as toxic. ``toxic_share`` is the share of toxic
-    documents among all labelled ones, to which the classes are weighted back.
+    documents among all labelled ones, to which the classes are weighted back in both fits, so that
+    weak evidence counts for no more than it tells.
     """
     evidence = WordEvidence(grams)
     if not toxic or not clean:
@@ -227,12 +225,15 @@ def fitted(grams: dict[str, float], toxic: list[str], clean: list[str], toxic_sh
     document = np.searchsorted(ends, chains.places, side="right")
     from_toxic = document < len(toxic)
     truth = (from_toxic & (chains.evidence > 0)).astype(float)
+    y = np.arange(len(words)) < len(toxic)
+    weight = np.where(y, toxic_share / len(toxic), (1 - toxic_share) / len(clean))
+    weighed = weight[document] / weight.max()
     before = np.zeros(len(truth))
     for at in chains.steps()[1:]:
         before[at] = truth[at - 1]
 
     def sums(chance: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        known = chains.evidence > 0
+        known, chance, pairs = chains.evidence > 0, weighed * chance, weighed[:, None] * pairs
         return np.array(
             [chance[~known].sum(), chance[known].sum(), (chance * chains.evidence).sum(), pairs[:, 0].sum(), pairs[:, 1].sum()]
         )
@@ -241,13 +242,12 @@ def fitted(grams: dict[str, float], toxic: list[str], clean: list[str], toxic_sh
     weights = np.array([-6.0, -1.0, 0.5, 0.0, 0.0])
     mean, spread = np.zeros(5), np.zeros(5)
     for step in range(1, FIT_STEPS + 1):  # Adam on the log likelihood, with a small ridge
-        gradient = (observed - sums(*marginals(chains, weights)[:2])) / max(1.0, truth.sum()) - 0.01 * weights
+        gradient = (observed - sums(*marginals(chains, weights)[:2])) / max(1.0, weighed @ truth) - 0.01 * weights
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         weights = weights + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
     model = ToxicityModel(WordEvidence(grams), weights, np.zeros(2))
     expected = np.bincount(document, marginals(chains, weights)[0], len(words))
-    x, y = calibration_inputs(expected), np.arange(len(words)) < len(toxic)
-    weight = np.where(y, toxic_share / max(1, len(toxic)), (1 - toxic_share) / max(1, len(clean)))
+    x = calibration_inputs(expected)
     for _ in range(30):  # Newton steps of a weighted logistic regression with a small ridge
         p = sigmoid(x @ model.calibration)
         slope = x.T @ (weight * (y - p)) - 1e-3 * model.calibration
@@ -283,9 +283,7 @@ def trained(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         for kind in (1, 0)
     }
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    strongest = max((r["log_odds"] for r in rows), default=0.0)
-    grams = {r["gram"]: r["log_odds"] for r in rows if r["log_odds"] >= LEAST_OF_STRONGEST * strongest}
-    return fitted(grams, sample[1], sample[0], share)
+    return fitted({r["gram"]: r["log_odds"] for r in rows}, sample[1], sample[0], share)
 
 
 def scored(text: Column, model: ToxicityModel) -> Column:

@@ -184,6 +184,17 @@ def test_toxic_words_are_found_in_held_out_texts(spark, documents):
     assert toxicity.without_toxic(table, labelled.limit(0)).count() == table.count()
 
 
+def test_evidence_for_toxic_words_does_not_depend_on_corpus_size(documents, spark):
+    # Insults, made up for this test: one common, one in a tenth of toxic and few clean texts.
+    rows = []
+    for i in range(8000):
+        rows.append((2 * i, f"{prose(i, 12)} {'snotwaffle' if i % 10 == 0 else 'grumblefink'}", "a"))
+        rows.append((2 * i + 1, f"{prose(10_000 + i, 12)} {'snotwaffle' if i % 500 == 0 else 'fine'}", "a"))
+    labels = spark.range(16_000).select(F.col("id").alias("doc_id"), (1 - F.col("id") % 2).cast("int").alias("toxic"))
+    grams = toxicity.trained(documents(rows), labels).evidence.grams
+    assert {"^grumb", "^snotw"} <= grams.keys()
+
+
 def test_encoder_equals_the_tokenizer():
     definition = tokenizer_definition()
     whole, ours = Tokenizer.from_str(definition), Encoder(definition)
