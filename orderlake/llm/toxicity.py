@@ -1,7 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Documents are labelled, words are not. Character grams that occur far more often in toxic than in
-clean documents, counted over all labelled ones, mark the toxic words of labelled documents. On
+clean documents, counted over all labelled ones with near copies as one, mark the toxic words of
+labelled documents. How much more often does not depend on how many documents are labelled. On
 these words a two-state chain is fitted, whose state may depend on the word's grams and on the
 state before it. Forward-backward marginals give each word's chance of being toxic; words above one
 half are the offending spans, and the expected number of toxic words makes the document's score.
@@ -22,16 +23,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.lake import table_path
+from orderlake.llm.simhash import near_duplicate_groups
 from orderlake.llm.tables import small_side, stored
 
 REJECTED_FROM = 0.3
 GRAM_SIZES = (4, 5, 6)
-# A gram tells toxic words if so many toxic documents, and such a share of them, hold it at such
-# odds against clean ones. The share keeps out the words of a text that merely has many copies.
-LEAST_DOCUMENTS = 4
-LEAST_SHARE = 0.01
+# A gram tells toxic words if so many different toxic documents hold it, at such odds against clean
+# ones, and if chance would hardly deal it out like that: one gram in a million reaches this gain in
+# log likelihood. Where a tenth of the documents is toxic, seven toxic ones and no clean one do.
+LEAST_DOCUMENTS = 3
 LEAST_LOG_ODDS = 2.5
-# Bounds of the fitted model: grams kept, and labelled documents of each class that it is fitted on.
+LEAST_GAIN = 14.0
+# Texts whose 64-bit fingerprints differ in so few bits are copies: more than between duplicates to
+# drop, as a copy with every tenth word changed still repeats all other words.
+COPY_BITS = 8
+# Bounds of the fitted model: grams kept, those of the largest gain first, and labelled documents of each class that it is fitted on.
 MOST_GRAMS = 50_000
 SAMPLE_DOCUMENTS = 500
 # A chain is a sentence, or so many words of a longer one.
@@ -41,32 +47,65 @@ FIT_STEPS = 100
 SPANS = "array<struct<start: int, end: int>>"
 
 
+def with_originals(labelled: DataFrame) -> DataFrame:
+    """The stored documents with ``original``, the same for near copies, and whether one is ``copied``."""
+    groups = stored(
+        near_duplicate_groups(labelled, COPY_BITS)
+        .groupBy("doc_id")
+        .agg(F.min("component_id").alias("original"), F.count(F.lit(1)).alias("rows"))
+    )
+    shared = stored(groups.where("original != doc_id OR rows > 1").select("original").distinct())
+    copies = stored(groups.join(small_side(shared), "original", "left_semi").select("doc_id", "original"))
+    return labelled.join(small_side(copies), "doc_id", "left").select(
+        "text", "toxic", F.coalesce("original", "doc_id").alias("original"), F.col("original").isNotNull().alias("copied")
+    )
+
+
 def gram_odds(labelled: DataFrame) -> DataFrame:
-    """``gram`` and ``log_odds`` of the grams that tell toxic words, from all labelled documents.
+    """``gram``, ``log_odds`` and ``gain`` of the grams that tell toxic words, from all labelled documents.
 
-    ``labelled`` has ``text`` and ``toxic``. Each document counts a word once. A word's edges
-    count as characters, so short words have grams of their own.
+    ``labelled`` has ``doc_id``, ``text`` and ``toxic``. A document and its near copies count a word
+    once. A word's edges count as characters, so short words have grams of their own.
     """
     toxic = F.col("toxic") == 1
+    documents = with_originals(labelled)
+    held = documents.select(
+        "copied", "original", "toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word")
+    )
+    once = held.where("NOT copied").unionByName(held.where("copied").distinct())
+    # One of 64 bits for each toxic document: as many bits are set as documents differ, or fewer.
+    bit = F.expr("shiftleft(1L, CAST(pmod(xxhash64(original), 64) AS INT))")
     words = (
-        labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
+        once.groupBy("word")
+        .agg(
+            F.count_if(toxic).alias("toxic"),
+            F.count_if(~toxic).alias("clean"),
+            F.bit_or(F.when(toxic, bit).otherwise(F.lit(0))).alias("holders"),
+        )
         .withColumn("word", F.concat(F.lit("^"), F.regexp_replace("word", r"[^\p{L}]+", ""), F.lit("$")))
         .where(F.length("word") >= min(GRAM_SIZES))
     )
     starts = F.sequence(F.lit(1), F.length("word") - min(GRAM_SIZES) + 1)
     grams = F.flatten(F.transform(starts, lambda i: F.array(*[F.substring("word", i, F.lit(n)) for n in GRAM_SIZES])))
-    totals = labelled.agg(F.count_if(toxic).alias("toxic_all"), F.count_if(~toxic).alias("clean_all"))
+    totals = (
+        documents.select("original", "toxic")
+        .distinct()
+        .agg(F.count_if(toxic).alias("toxic_all"), F.count_if(~toxic).alias("clean_all"))
+    )
     odds = F.log((F.col("toxic") + 0.5) / (F.col("toxic_all") + 1)) - F.log((F.col("clean") + 0.5) / (F.col("clean_all") + 1))
+
+    def gain(kind: str) -> Column:
+        found, expected = F.col(kind) / (F.col("toxic") + F.col("clean")), F.col(f"{kind}_all") / (F.col("toxic_all") + F.col("clean_all"))
+        return F.when(F.col(kind) > 0, F.col(kind) * F.log(found / expected)).otherwise(0.0)
+
     return (
-        words.select("toxic", "clean", F.explode(F.array_distinct(grams)).alias("gram"))
+        words.select("toxic", "clean", "holders", F.explode(F.array_distinct(grams)).alias("gram"))
         .groupBy("gram")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("holders").alias("holders"))
+        .where(F.bit_count("holders") >= LEAST_DOCUMENTS)
         .join(F.broadcast(totals))  # one row
-        .where(F.col("toxic") >= F.greatest(F.lit(LEAST_DOCUMENTS), LEAST_SHARE * F.col("toxic_all")))
-        .select("gram", "toxic", odds.alias("log_odds"))
-        .where(F.col("log_odds") >= LEAST_LOG_ODDS)
+        .select("gram", odds.alias("log_odds"), (gain("toxic") + gain("clean")).alias("gain"))
+        .where((F.col("log_odds") >= LEAST_LOG_ODDS) & (F.col("gain") >= LEAST_GAIN))
     )
 
 
@@ -270,7 +309,7 @@ def trained(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         .select("doc_id", "text", "toxic")
     )
     counts = dict(labelled.groupBy("toxic").count().collect())
-    rows = gram_odds(labelled).orderBy(F.desc("log_odds"), "gram").limit(MOST_GRAMS).collect()
+    rows = gram_odds(labelled).orderBy(F.desc("gain"), "gram").limit(MOST_GRAMS).collect()
     sample = {
         kind: [
             r["text"]

@@ -195,6 +195,17 @@ def test_evidence_for_toxic_words_does_not_depend_on_corpus_size(documents, spar
     assert {"^grumb", "^snotw"} <= grams.keys()
 
 
+def test_rare_insults_count_and_copies_do_not(spark):
+    # Made up for this test: an insult in under 1% of toxic texts, and a harmless word that stands
+    # only in copies of one toxic text, some with a changed word.
+    rows = [(prose(i, 12), i % 2) for i in range(8000)]
+    rows += [(f"{prose(10_000 + i, 12)} zwibbledorf", 1) for i in range(30)]
+    rows += [(f"{prose(7, 400)} teaspoon {'word1' if i % 2 else 'word2'}", 1) for i in range(60)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, toxic int")
+    grams = {r["gram"] for r in toxicity.gram_odds(table).collect()}
+    assert "^zwibb" in grams and "^teasp" not in grams
+
+
 def test_encoder_equals_the_tokenizer():
     definition = tokenizer_definition()
     whole, ours = Tokenizer.from_str(definition), Encoder(definition)
