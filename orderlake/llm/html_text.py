@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from orderlake.lake import table_path
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
+MAY_HIDE = re.compile(r"hidden|style", re.I)
 START = re.compile(r"\bstart\s*=\s*[\"']?(-?\d+)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -136,7 +137,21 @@ class Layout:
 
 
 def _seen(element: Element) -> bool:
-    return element.tag not in UNSEEN and not (element.attributes and HIDDEN.search(element.attributes))
+    return element.tag not in UNSEEN and not (element.attributes and _hidden(element.attributes))
+
+
+def _hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden``, or a style of its own that hides it."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    styles = {}
+    for declaration in unescape(values.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        styles[name.strip()] = value.partition("!")[0].strip()
+    return "hidden" in values or styles.get("display") == "none" or styles.get("visibility") == "hidden"
 
 
 def _plain(element: Element) -> str:

@@ -252,6 +252,13 @@ def test_page_text_is_laid_out():
     assert rendered(None) == rendered("") == rendered("<p hidden>x") == ""
 
 
+def test_only_hidden_elements_are_left_out():
+    for seen in ('title="the hidden cost"', 'class="nav hidden md:flex"', 'style="overflow: hidden !important"', "data-x='display:none'"):
+        assert rendered(f"<div {seen}>text</div>") == "text", seen
+    for unseen in ("hidden", 'id=a HIDDEN=""', 'style="color: red; display : none !important"', "style=visibility:hidden"):
+        assert rendered(f"<div {unseen}>text</div>") == "", unseen
+
+
 def test_preference_rows_share_their_prompt(spark):
     # Chat turns, made up for this test.
     turns = [(1, s, 0, "user", "Hi") for s in (True, False)] + [
