@@ -2,7 +2,8 @@
 
 Markup becomes a tree, with the end tags that HTML lets authors omit put in, and the tree is laid
 out as lines: blocks apart, list items marked and indented, table cells in aligned columns. All
-visible text comes out, navigation and footers included; scripts, styles and hidden elements do not.
+visible text comes out, navigation and footers, labels of drawings, formulas, filled text areas and all
+options of a selection included; scripts, styles and hidden elements do not.
 """
 
 from __future__ import annotations
@@ -24,10 +25,14 @@ START = re.compile(r"\bstart\s*=\s*[\"']?(-?\d+)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style template noscript iframe object select svg math canvas audio video textarea".split())
+# Not rendered by browsers, also within drawings and formulas.
+UNSEEN = set("head script style template noscript iframe canvas audio video".split())
+UNSEEN |= set("desc metadata defs symbol clippath mask marker pattern annotation annotation-xml".split())
 RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "title", "iframe")}
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote article section figure hr".split())
 BLOCKS = SPACED | set("html body div nav main header footer aside form fieldset address li dt dd tr td th caption figcaption details summary".split())
+# Laid out on lines of their own, though they may stand within a paragraph.
+APART = BLOCKS | {"text", "option", "textarea"}
 # What an opening tag ends if it is still open, and the elements that such an end does not cross.
 ENDS = {
     **dict.fromkeys(BLOCKS - {"td", "th", "tr", "caption"}, ({"p"}, {"td", "th", "table", "li", "div", "button"})),
@@ -37,6 +42,8 @@ ENDS = {
     "tr": ({"tr"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
+    "option": ({"option"}, {"select"}),
+    "optgroup": ({"optgroup", "option"}, {"select"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"})),
 }
 
@@ -76,7 +83,8 @@ def parsed(html: str) -> Element:
             if open_elements[depth].tag in barriers:
                 break
         element = Element(tag, attributes)
-        open_elements[-1].children.append(element)
+        if tag != "title" or all(e.tag != "svg" for e in open_elements):  # a drawing's title is a tooltip
+            open_elements[-1].children.append(element)
         if tag in RAW:
             end = RAW[tag].search(html, at)
             element.children.append(html[at : end.start() if end else len(html)])
@@ -114,7 +122,7 @@ class Layout:
     def block(self, element: Element) -> None:
         self.end_line()
         self.gap |= element.tag in SPACED
-        if element.tag == "pre":
+        if element.tag in ("pre", "textarea"):
             self.add(unescape(_plain(element)).strip("\n").split("\n"))
         elif element.tag == "table":
             self.add(_table(element))
@@ -133,7 +141,7 @@ class Layout:
                 self.add([self.line.strip(" ")])
                 self.line = ""
             elif _seen(child):
-                self.block(child) if child.tag in BLOCKS else self.inside(child)
+                self.block(child) if child.tag in APART else self.inside(child)
 
 
 def _seen(element: Element) -> bool:

@@ -259,6 +259,13 @@ def test_only_hidden_elements_are_left_out():
         assert rendered(f"<div {unseen}>text</div>") == "", unseen
 
 
+def test_text_of_formulas_drawings_and_forms_comes_out():
+    page = """<p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math></p>
+      <svg><title>no</title><text>North</text><text>South</text></svg><textarea>a\n b</textarea>
+      <select><option>red<option>blue</select><object>plan</object>"""
+    assert rendered(page).split() == ["Let", "x=1", "North", "South", "a", "b", "red", "blue", "plan"]
+
+
 def test_preference_rows_share_their_prompt(spark):
     # Chat turns, made up for this test.
     turns = [(1, s, 0, "user", "Hi") for s in (True, False)] + [
