@@ -9,8 +9,10 @@ options of a selection included; scripts, styles and hidden elements do not.
 from __future__ import annotations
 
 import re
+from collections.abc import Generator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +98,21 @@ def parsed(html: str) -> Element:
     return root
 
 
+def finished(call: Generator) -> Any:
+    """The result of a call that yields the calls it needs; a stack in place of recursion, for deep pages."""
+    calls, result = [call], None
+    while calls:
+        try:
+            needed = calls[-1].send(result)
+        except StopIteration as end:
+            calls.pop()
+            result = end.value
+        else:
+            calls.append(needed)
+            result = None
+    return result
+
+
 class Layout:
     """Lines of text under construction."""
 
@@ -119,21 +136,21 @@ class Layout:
         self.gap = False
         self.lines += lines
 
-    def block(self, element: Element) -> None:
+    def block(self, element: Element) -> Generator:
         self.end_line()
         self.gap |= element.tag in SPACED
         if element.tag in ("pre", "textarea"):
-            self.add(unescape(_plain(element)).strip("\n").split("\n"))
+            self.add(unescape((yield _plain(element))).strip("\n").split("\n"))
         elif element.tag == "table":
-            self.add(_table(element))
+            self.add((yield _table(element)))
         elif element.tag in ("ul", "ol"):
-            self.add(_list(element))
+            self.add((yield _list(element)))
         else:
-            self.inside(element)
+            yield self.inside(element)
             self.end_line()
         self.gap |= element.tag in SPACED
 
-    def inside(self, element: Element) -> None:
+    def inside(self, element: Element) -> Generator:
         for child in element.children:
             if isinstance(child, str):
                 self.text(child)
@@ -141,7 +158,7 @@ class Layout:
                 self.add([self.line.strip(" ")])
                 self.line = ""
             elif _seen(child):
-                self.block(child) if child.tag in APART else self.inside(child)
+                yield self.block(child) if child.tag in APART else self.inside(child)
 
 
 def _seen(element: Element) -> bool:
@@ -162,25 +179,33 @@ def _hidden(attributes: str) -> bool:
     return "hidden" in values or styles.get("display") == "none" or styles.get("visibility") == "hidden"
 
 
-def _plain(element: Element) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else _plain(c) if _seen(c) else "" for c in element.children)
+def _plain(element: Element) -> Generator:
+    parts = []
+    for child in element.children:
+        if isinstance(child, str):
+            parts.append(child)
+        elif child.tag == "br":
+            parts.append("\n")
+        elif _seen(child):
+            parts.append((yield _plain(child)))
+    return "".join(parts)
 
 
-def _lines(element: Element) -> list[str]:
+def _lines(element: Element) -> Generator:
     layout = Layout()
-    layout.inside(element)
+    yield layout.inside(element)
     layout.end_line()
     return layout.lines
 
 
-def _list(element: Element) -> list[str]:
+def _list(element: Element) -> Generator:
     """Items marked with a dash or their number; further lines of an item are indented."""
     start = START.search(element.attributes)
     number, lines = int(start[1]) if start else 1, []
     for child in element.children:
         if isinstance(child, str):
             child = Element("span", children=[child])
-        if not _seen(child) or not (item := _lines(child)):
+        if not _seen(child) or not (item := (yield _lines(child))):
             continue
         mark = "" if child.tag != "li" else f"{number}. " if element.tag == "ol" else "- "
         number += child.tag == "li"
@@ -188,12 +213,12 @@ def _list(element: Element) -> list[str]:
     return lines
 
 
-def _table(element: Element) -> list[str]:
+def _table(element: Element) -> Generator:
     """Rows as lines, each column as wide as its widest cell; captions and stray text come first."""
     rows: list[list[str]] = []
     other = Layout()
 
-    def gather(part: Element) -> None:
+    def gather(part: Element) -> Generator:
         for child in part.children:
             if isinstance(child, str):
                 other.text(child)
@@ -201,18 +226,21 @@ def _table(element: Element) -> list[str]:
                 continue
             elif child.tag == "tr":
                 cells = [c for c in child.children if isinstance(c, Element) and c.tag in ("td", "th") and _seen(c)]
-                rows.append([" ".join(filter(None, _lines(c))) for c in cells])
+                row: list[str] = []
+                rows.append(row)
+                for c in cells:
+                    row.append(" ".join(filter(None, (yield _lines(c)))))
                 for c in child.children:
                     if isinstance(c, str):
                         other.text(c)
                     elif c.tag not in ("td", "th") and _seen(c):
-                        other.block(c)
+                        yield other.block(c)
             elif child.tag in ("thead", "tbody", "tfoot"):
-                gather(child)
+                yield gather(child)
             else:
-                other.block(child)
+                yield other.block(child)
 
-    gather(element)
+    yield gather(element)
     other.end_line()
     widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
     aligned = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
@@ -221,7 +249,7 @@ def _table(element: Element) -> list[str]:
 
 def rendered(html: str | None) -> str:
     """The page's visible text; null and empty pages have none."""
-    return "\n".join(_lines(parsed(html or ""))).strip("\n")
+    return "\n".join(finished(_lines(parsed(html or "")))).strip("\n")
 
 
 def page_text(html: Column) -> Column:

@@ -266,6 +266,12 @@ def test_text_of_formulas_drawings_and_forms_comes_out():
     assert rendered(page).split() == ["Let", "x=1", "North", "South", "a", "b", "red", "blue", "plan"]
 
 
+def test_deeply_nested_pages_are_laid_out():
+    for tag in ("font", "div", "pre", "blockquote"):
+        assert rendered(f"<{tag}>" * 5000 + "text") == "text", tag
+    assert rendered("<table><tr><td>" * 1000 + "text") == "text"
+
+
 def test_preference_rows_share_their_prompt(spark):
     # Chat turns, made up for this test.
     turns = [(1, s, 0, "user", "Hi") for s in (True, False)] + [
