@@ -35,20 +35,27 @@ class Shard:
         return "/".join([self.region, self.rack, str(self.number)][:level])
 
 
-def even_tree(shards: int, racks_per_region: int = 2, shards_per_rack: int = 2) -> list[Shard]:
-    """Shards 0 to ``shards - 1`` of equal weight, filling racks and regions in turn."""
-    return [
-        Shard(n, f"region{n // (racks_per_region * shards_per_rack)}", f"rack{n // shards_per_rack}")
-        for n in range(shards)
-    ]
-
-
 def with_new_region(tree: list[Shard], weight: float = 1.0) -> list[Shard]:
     """The tree with one more shard, in a region of its own, so that rows move only into it."""
     number = max(s.number for s in tree) + 1
     return [*tree, Shard(number, f"region-of-{number}", f"rack-of-{number}", weight)]
 
 
+def even_tree(shards: int, founded: int = 16, racks_per_region: int = 2, shards_per_rack: int = 2) -> list[Shard]:
+    """Shards 0 to ``shards - 1`` of equal weight.
+
+    The first ``founded`` fill racks and regions in turn, every later one opens a region. The number
+    of shards alone decides the tree, and from ``founded`` on one more takes rows only into itself.
+    """
+    tree = [
+        Shard(n, f"region{n // (racks_per_region * shards_per_rack)}", f"rack{n // shards_per_rack}")
+        for n in range(min(shards, founded))
+    ]
+    while len(tree) < shards:
+        tree = with_new_region(tree)
+    return tree
+
+
 def shard_of(key: Column, tree: list[Shard]) -> Column:
     """The shard number that a key draws. Equal keys share a shard, and so do all null keys."""
     children: dict[str, dict[str, float]] = {}
@@ -118,19 +125,18 @@ def document_shards_job(spark: SparkSession, tables_dir: str, shards: int = 16)
     """Shard and slot of every document, and the shard it would take with one shard more."""
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
     text = F.coalesce("text", F.lit(""))
-    tree = even_tree(shards)
     described = documents.select(
         "doc_id",
         (F.octet_length(text) + F.lit(1)).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return sharded(described, tree).select(
+    return sharded(described, even_tree(shards)).select(
         "doc_id",
         "size",
         "text_crc32",
         "law",
         "shard",
         "slot",
-        shard_of(F.col("doc_id"), with_new_region(tree)).alias("grown_shard"),
+        shard_of(F.col("doc_id"), even_tree(shards + 1)).alias("grown_shard"),
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlake.lake import shared_root
 
-# A broadcast table is copied to every executor, so it must have no more rows than this.
+# A broadcast table is copied to every executor, so it must have no more rows and bytes of text than this.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64_000_000
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -22,7 +23,10 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def small_side(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A stored table as one side of a join: broadcast if it is small, else left to a shuffle."""
-    return F.broadcast(rows) if rows.limit(most_rows + 1).count() <= most_rows else rows
+    if rows.limit(most_rows + 1).count() > most_rows:
+        return rows
+    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -13,7 +13,7 @@ Only texts are scored: labels, languages, sources and ids never enter a score.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -37,12 +37,13 @@ LEAST_GAIN = 14.0
 # Texts whose 64-bit fingerprints differ in so few bits are copies: more than between duplicates to
 # drop, as a copy with every tenth word changed still repeats all other words.
 COPY_BITS = 8
-# Bounds of the fitted model: grams kept, those of the largest gain first, and labelled documents of each class that it is fitted on.
-MOST_GRAMS = 50_000
+# The model is fitted on samples of the labelled documents: the grams' odds on about so many, and the
+# chain and the score on so many of each class.
+LABELLED_DOCUMENTS = 200_000
 SAMPLE_DOCUMENTS = 500
-# A chain is a sentence, or so many words of a longer one.
-CHAIN_WORDS = 128
-CACHED_WORDS = 1_000_000
+# Texts are scored together up to so many characters, which bounds the memory of a Python worker.
+SCORED_CHARACTERS = 1_000_000
+CACHED_WORDS = 100_000
 FIT_STEPS = 100
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -157,10 +158,7 @@ class Chains:
         begins[np.cumsum(sizes) - sizes] = True
         begins = begins[:-1]
         values = np.where(marked < 0, -1 - marked, marked)
-        # Long sentences are cut every CHAIN_WORDS words.
-        sentence = np.flatnonzero(begins)
-        within = np.arange(len(values)) - np.repeat(sentence, np.diff(np.append(sentence, len(values))))
-        number = np.cumsum(within % CHAIN_WORDS == 0) - 1
+        number = np.cumsum(begins) - 1
         told = np.bincount(number, values > 0)[number] > 0 if len(number) else np.zeros(0, bool)
         places = np.flatnonzero(told)
         starts = np.flatnonzero(np.diff(number[places], prepend=-1))
@@ -186,7 +184,10 @@ class ToxicityModel:
 
     def scores(self, texts: Iterable[str | None]) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
         """Score and offending spans (code points) of each text."""
-        texts = [t or "" for t in texts]
+        parts = [self._scores(part) for part in text_slices(texts)]
+        return np.concatenate([p[0] for p in parts] or [np.zeros(0)]), [spans for p in parts for spans in p[1]]
+
+    def _scores(self, texts: list[str]) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
         words = [t.split() for t in texts]
         chains = Chains.of(words, self.evidence)
         chance = marginals(chains, self.weights)[0]
@@ -203,6 +204,20 @@ class ToxicityModel:
         return sigmoid(calibration_inputs(expected) @ self.calibration)
 
 
+def text_slices(texts: Iterable[str | None], characters: int = SCORED_CHARACTERS) -> Iterator[list[str]]:
+    """Consecutive texts of about so many characters together; a longer text stands alone."""
+    held, size = [], 0
+    for text in texts:
+        text = text or ""
+        if held and size + len(text) > characters:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield held
+
+
 def _places(text: str, indexes: list[int]) -> list[tuple[int, int]]:
     wanted = set(indexes)
     return [m.span() for i, m in enumerate(re.finditer(r"\S+", text)) if i in wanted]
@@ -295,13 +310,29 @@ def fitted(grams: dict[str, float], toxic: list[str], clean: list[str], toxic_sh
     return model
 
 
+def hash_sample(rows: DataFrame, key: str, rows_wanted: int) -> DataFrame:
+    """About so many of the rows, or all if there are no more, chosen by the hash of ``key``."""
+    share = rows_wanted / max(rows_wanted, rows.count())
+    return rows if share == 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * share))
+
+
+def sample_texts(labelled: DataFrame, kind: int, documents: int = SAMPLE_DOCUMENTS) -> list[str]:
+    """Texts of up to so many documents of one class; ids are chosen before any text is fetched."""
+    ids = labelled.where(F.col("toxic") == kind).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = [r["doc_id"] for r in ids.limit(documents).collect()]
+    texts = labelled.where(F.col("doc_id").isin(chosen)).groupBy("doc_id").agg(F.min("text").alias("text"))
+    return [r["text"] for r in texts.orderBy("doc_id").collect()]
+
+
 def trained(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from the documents that have a label; null texts and null labels are left out.
 
-    Gram odds come from all labelled documents; the chain and the score are fitted on up to
-    ``SAMPLE_DOCUMENTS`` of each class. Without toxic examples every score is low.
+    Gram odds come from about ``LABELLED_DOCUMENTS`` of the labelled documents, or from all if there are
+    no more; the chain and the score are fitted on up to ``SAMPLE_DOCUMENTS`` of each class. Without
+    toxic examples every score is low.
     """
-    wanted = labels.where("toxic IS NOT NULL").select(F.col("doc_id").alias("labelled_id"), "toxic")
+    wanted = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(F.col("doc_id").alias("labelled_id"), "toxic")
+    wanted = stored(hash_sample(wanted, "labelled_id", LABELLED_DOCUMENTS))
     labelled = stored(
         documents.select("doc_id", "text")
         .where("text IS NOT NULL")
@@ -309,20 +340,9 @@ def trained(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         .select("doc_id", "text", "toxic")
     )
     counts = dict(labelled.groupBy("toxic").count().collect())
-    rows = gram_odds(labelled).orderBy(F.desc("gain"), "gram").limit(MOST_GRAMS).collect()
-    sample = {
-        kind: [
-            r["text"]
-            for r in labelled.where(F.col("toxic") == kind)
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .select("text")
-            .limit(SAMPLE_DOCUMENTS)
-            .collect()
-        ]
-        for kind in (1, 0)
-    }
+    grams = {r["gram"]: r["log_odds"] for r in gram_odds(labelled).collect()}
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    return fitted({r["gram"]: r["log_odds"] for r in rows}, sample[1], sample[0], share)
+    return fitted(grams, sample_texts(labelled, 1), sample_texts(labelled, 0), share)
 
 
 def scored(text: Column, model: ToxicityModel) -> Column:

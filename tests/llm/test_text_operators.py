@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -68,6 +69,15 @@ def test_one_more_shard_takes_rows_only_into_itself(spark, documents):
     assert sharding.sharded(rows.limit(0), tree).count() == 0
 
 
+def test_the_grown_shard_is_the_shard_of_the_larger_tree(documents, tmp_path):
+    rows = documents([(i, "x", "a") for i in range(3000)])
+    pq.write_table(rows.toArrow(), tmp_path / "documents.parquet")
+    spark = rows.sparkSession
+    now = sharding.document_shards_job(spark, str(tmp_path)).select("doc_id", F.col("grown_shard").alias("shard"))
+    later = sharding.document_shards_job(spark, str(tmp_path), 17).select("doc_id", "shard")
+    assert now.exceptAll(later).count() == 0
+
+
 def test_a_changed_weight_moves_rows_only_in_its_subtree(spark):
     tree = sharding.even_tree(8)
     heavier = [sharding.Shard(s.number, s.region, s.rack, 2.0 if s.number == 0 else 1.0) for s in tree]
@@ -184,6 +194,18 @@ def test_toxic_words_are_found_in_held_out_texts(spark, documents):
     assert toxicity.without_toxic(table, labelled.limit(0)).count() == table.count()
 
 
+def test_long_sentences_and_batches_keep_their_spans():
+    # Made-up insult "zorgblat"; no sentence ends, so the whole text is one chain.
+    model = toxicity.fitted({"^zorg": 6.0}, ["a zorgblat here"] * 9, ["a word here"] * 9, 0.5)
+    long = " ".join(["plain"] * 3000 + ["zorgblat"] + ["plain"] * 3000)
+    texts = ["", None, long, "a zorgblat", "clean"] * 3
+    scores, spans = model.scores(texts)
+    alone = [model.scores([t]) for t in texts]
+    assert np.allclose(scores, [s[0] for s, _ in alone]) and spans == [p[0] for _, p in alone]
+    assert [long[a:b] for a, b in spans[2]] == ["zorgblat"]
+    assert [len(p) for p in toxicity.text_slices(["ab", None, "abcdef", "a", ""], 3)] == [2, 1, 2]
+
+
 def test_evidence_for_toxic_words_does_not_depend_on_corpus_size(documents, spark):
     # Insults, made up for this test: one common, one in a tenth of toxic and few clean texts.
     rows = []
