@@ -43,7 +43,7 @@ LABELLED_DOCUMENTS = 200_000
 SAMPLE_DOCUMENTS = 500
 # Texts are scored together up to so many characters, which bounds the memory of a Python worker.
 SCORED_CHARACTERS = 1_000_000
-CACHED_WORDS = 100_000
+CACHED_WORDS = 400_000
 FIT_STEPS = 100
 SPANS = "array<struct<start: int, end: int>>"
 
