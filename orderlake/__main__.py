@@ -7,13 +7,20 @@
     python -m orderlake rebuild --root ROOT
     python -m orderlake import  --export-dir DIR --root ROOT
     python -m orderlake train   --root ROOT
+    python -m orderlake score   --root ROOT [--kafka HOST:PORT] [--continuous]
+    python -m orderlake compact --root ROOT
+    python -m orderlake repair  --root ROOT
+    python -m orderlake erase   --customers FILE --root ROOT
 
 ``publish`` imports export CSV files and publishes them as keyed JSON records to the topic.
 ``bronze``, ``silver`` and ``gold`` run the streaming stages under the lake root, draining the
 available input and stopping unless ``--continuous`` is given; ``gold`` runs its three queries
 concurrently and returns when any of them stops. ``rebuild`` computes silver anew from all of bronze
 and replaces it for readers; ``import`` adds export files straight to silver. ``train`` fits the sales model on silver,
-logs the holdout RMSE and saves the model under the root. Without ``--kafka`` the topic is a
+logs the holdout RMSE and saves the model under the root; ``score`` streams the topic's events through it.
+``compact`` merges small silver files, ``repair`` takes out lines that were imported twice, and ``erase`` nulls the
+personal details of the customers whose ids FILE lists, one a line, and prints the older files still to
+remove. Without ``--kafka`` the topic is a
 folder of record files under the root.
 """
 
@@ -23,17 +30,17 @@ import argparse
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from orderlake import schema
 from orderlake.lake import LakePaths, use_session_defaults
 from orderlake.ml import sales_model
-from orderlake.operators import refine
 from orderlake.operators.exports import import_export
+from orderlake.plans import compaction, repairs
 from orderlake.plans.export_jobs import export_records, import_into_silver
-from orderlake.plans.silver_table import read_silver, replace_silver
+from orderlake.plans.silver_table import imports_table, read_silver, rebuild_silver, silver_table
 from orderlake.sources.export_csv import scan_export_files
 from orderlake.sources.topic import DEFAULT_TOPIC, publish_to_folder, publish_to_kafka, read_kafka_stream, read_record_files_stream
-from orderlake.streaming import stages
+from orderlake.streaming import scoring, stages
 
 log = logging.getLogger("orderlake")
 
@@ -70,9 +77,7 @@ def gold(spark: SparkSession, args) -> None:
 
 
 def rebuild(spark: SparkSession, args) -> None:
-    lake = LakePaths(args.root)
-    bronze_rows = spark.read.schema(schema.bronze_file_schema()).parquet(lake.bronze)
-    replace_silver(refine.rebuilt_silver(bronze_rows), lake)
+    rebuild_silver(spark, LakePaths(args.root))
 
 
 def import_lines(spark: SparkSession, args) -> None:
@@ -90,7 +95,41 @@ def train(spark: SparkSession, args) -> None:
     print(f"RMSE: {error}")
 
 
-COMMANDS = {"publish": publish, "bronze": bronze, "silver": silver, "gold": gold, "rebuild": rebuild, "import": import_lines, "train": train}
+def compact(spark: SparkSession, args) -> None:
+    lake = LakePaths(args.root)
+    for table in (silver_table(spark, lake), imports_table(spark, lake)):
+        print(f"{compaction.compact(table)} files merged under {table.landing}")
+
+
+def repair(spark: SparkSession, args) -> None:
+    repairs.repair_second_import(spark, LakePaths(args.root))
+
+
+def erase(spark: SparkSession, args) -> None:
+    customers = spark.read.text(args.customers).select(F.trim("value").try_cast("bigint").alias("Customer_Id"))
+    for path in repairs.erase_customers(spark, LakePaths(args.root), customers):
+        print(f"remove {path}")
+
+
+def score(spark: SparkSession, args) -> None:
+    lake = LakePaths(args.root)
+    records = read_kafka_stream(spark, args.kafka, args.topic) if args.kafka else read_record_files_stream(spark, lake.topic)
+    stages.await_all([scoring.start_scoring(records, sales_model.load_model(lake.model), lake, _trigger(args))])
+
+
+COMMANDS = {
+    "publish": publish,
+    "bronze": bronze,
+    "silver": silver,
+    "gold": gold,
+    "rebuild": rebuild,
+    "import": import_lines,
+    "train": train,
+    "score": score,
+    "compact": compact,
+    "repair": repair,
+    "erase": erase,
+}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -100,6 +139,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--kafka", help="Kafka bootstrap servers; without it the topic is a folder")
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
     parser.add_argument("--export-dir", help="folder of export CSV files (publish, import)")
+    parser.add_argument("--customers", help="text file of customer ids (erase)")
     parser.add_argument("--continuous", action="store_true", help="keep streaming instead of draining")
     parser.add_argument("--interval", default=None, help="processing-time trigger, e.g. '1 minute'")
     parser.add_argument(

@@ -98,15 +98,35 @@ class LakePaths:
         return self._at("silver", "orders")
 
     @property
-    def silver_rebuilds(self) -> str:
-        """Whole rebuilds of the silver table, each a published version."""
-        return self._at("silver", "rebuilds")
+    def bronze_kept(self) -> str:
+        """Files and file lists of maintained bronze."""
+        return self._at("bronze", "kept")
+
+    @property
+    def silver_kept(self) -> str:
+        """Files and file lists of maintained silver."""
+        return self._at("silver", "kept")
+
+    @property
+    def imports_kept(self) -> str:
+        """Files and file lists of maintained imports."""
+        return self._at("silver", "imports_kept")
 
     @property
     def silver_imports(self) -> str:
         """Silver lines imported from the export."""
         return self._at("silver", "imports")
 
+    @property
+    def quarantine(self) -> str:
+        """Topic records that lost fields when decoded."""
+        return self._at("bronze", "quarantine")
+
+    @property
+    def predictions(self) -> str:
+        """Predicted sales of events, as they arrive."""
+        return self._at("gold", "sales_predictions")
+
     @property
     def gold_sales(self) -> str:
         return self._at("gold", "sales_summary")

@@ -95,6 +95,62 @@ FROM ({SILVER_LINES_SQL}) GROUP BY Shipping_Mode
 """
 
 
+def daily_sales_by_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and mean list price per order date and market over silver."""
+    return marts.daily_sales_by_market(silver_of(spark, tables_dir))
+
+
+DAILY_SALES_BY_MARKET_SQL = f"""
+SELECT Order_Date, Market, CAST(sum(Sales) AS DOUBLE) AS total_sales,
+       CAST(sum(Product_Price) AS DOUBLE) / count(Product_Price) AS avg_product_price
+FROM ({SILVER_LINES_SQL}) GROUP BY Order_Date, Market
+"""
+
+
+def customer_sales_top_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 customers with the highest lifetime revenue, in order."""
+    return marts.top_customers(silver_of(spark, tables_dir))
+
+
+CUSTOMER_SALES_TOP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sum(Sales) DESC, Customer_Id) AS INTEGER) AS rank, Customer_Id,
+       CAST(sum(Sales) AS DOUBLE) AS total_customer_sales,
+       CAST(sum(Sales) AS DOUBLE) / count(Sales) AS avg_customer_sales
+FROM ({SILVER_LINES_SQL}) GROUP BY Customer_Id QUALIFY rank <= 100
+"""
+
+
+def customer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-order month who order again in later months, and their spending."""
+    return marts.customer_retention(silver_of(spark, tables_dir))
+
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH lines AS (
+  SELECT Customer_Id, Sales, CAST(date_trunc('month', Order_Date) AS DATE) AS m FROM ({SILVER_LINES_SQL}) WHERE Order_Date IS NOT NULL
+), firsts AS (SELECT Customer_Id, min(m) AS cohort FROM lines GROUP BY Customer_Id),
+sizes AS (SELECT cohort, count(*) AS customers FROM firsts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, m) AS INTEGER) AS months_after, count(DISTINCT Customer_Id) AS active_customers,
+       count(DISTINCT Customer_Id) / any_value(customers) AS retention, CAST(sum(Sales) AS DOUBLE) AS total_sales
+FROM lines JOIN firsts USING (Customer_Id) JOIN sizes USING (cohort) GROUP BY cohort, m
+"""
+
+
+def products_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought in one order, and how much more often than by chance."""
+    return marts.products_bought_together(silver_of(spark, tables_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT Order_Id AS o, Product_Card_Id AS p FROM ({SILVER_LINES_SQL}) WHERE Order_Id IS NOT NULL AND Product_Card_Id IS NOT NULL
+), n AS (SELECT p, count(*) AS c FROM held GROUP BY p)
+SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders_together,
+       count(*) * (SELECT CAST(count(DISTINCT o) AS DOUBLE) FROM held) / any_value(na.c) / any_value(nb.c) AS lift
+FROM held a JOIN held b ON a.o = b.o AND a.p < b.p JOIN n na ON na.p = a.p JOIN n nb ON nb.p = b.p GROUP BY a.p, b.p
+"""
+
+
 def event_date_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze partition columns of every line: year, month, day of the publish time in UTC."""
     lines = read_lines(spark, tables_dir).select("Event_id", "Event_time")

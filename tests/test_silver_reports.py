@@ -18,6 +18,10 @@ CASES = [
     (R.calendar_features_job, R.CALENDAR_FEATURES_SQL),
     (R.pii_column_drop_job, R.PII_COLUMN_DROP_SQL),
     (R.silver_rows_job, R.SILVER_ROWS_SQL),
+    (R.daily_sales_by_market_job, R.DAILY_SALES_BY_MARKET_SQL),
+    (R.customer_sales_top_job, R.CUSTOMER_SALES_TOP_SQL),
+    (R.customer_retention_job, R.CUSTOMER_RETENTION_SQL),
+    (R.products_bought_together_job, R.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (R.silver_rejects_job, R.SILVER_REJECTS_SQL),
     (R.late_arrivals_job, R.LATE_ARRIVALS_SQL),
 ]
