@@ -60,13 +60,13 @@ def publish(spark: SparkSession, args) -> None:
 def bronze(spark: SparkSession, args) -> None:
     lake = LakePaths(args.root)
     records = read_kafka_stream(spark, args.kafka, args.topic) if args.kafka else read_record_files_stream(spark, lake.topic)
-    stages.start_bronze(records, lake, _trigger(args)).awaitTermination()
+    stages.await_all([stages.start_bronze(records, lake, _trigger(args))])
 
 
 def silver(spark: SparkSession, args) -> None:
     lake = LakePaths(args.root)
     bronze_rows = stages.read_bronze_stream(spark, lake.bronze, args.max_files_per_trigger)
-    stages.start_silver(bronze_rows, lake, _trigger(args)).awaitTermination()
+    stages.await_all([stages.start_silver(bronze_rows, lake, _trigger(args))])
 
 
 def gold(spark: SparkSession, args) -> None:

@@ -119,8 +119,8 @@ def erase_customers(spark: SparkSession, lake: LakePaths, customers: DataFrame)
     """Erase the personal details of ``customers`` (ids in the first column) from bronze and silver.
 
     A row is a customer's if either of its customer ids says so. All else stays, so totals do not change. Returns the
-    paths of older files that earlier runs wrote and that still hold the details: the erasure is complete
-    once they are removed. Drain the streams before, so that none still has to read them.
+    paths of files that earlier runs wrote and that newer ones have replaced. They may still hold the details: the
+    erasure is complete once they are removed. Drain the streams before, so that none still has to read them.
     """
     tables = [bronze_table(spark, lake), silver_table(spark, lake), imports_table(spark, lake)]
     return [path for table in tables for path in erase_from(table, customers)]

@@ -18,7 +18,8 @@ several deliveries. The operator therefore chains two built-in stateful steps, a
 All null ids form one group, like every other id. Rows are stamped with the batch clock, so a
 driver clock that steps backwards between two micro-batches would make the second batch late
 against the watermark. ``wait_for_clock`` keeps a query from starting before the clock has passed
-its checkpoint's watermark, and ``require_none_late`` raises an error if rows were dropped as late.
+its checkpoint's watermark. ``stop_if_late`` watches a query as long as it runs and stops it after the first
+micro-batch that dropped rows as late, and ``require_none_late`` then raises an error.
 
 ``within_horizon`` bounds the id state instead: ids are remembered only for a horizon of event
 time, using Spark's built-in ``dropDuplicatesWithinWatermark``.
@@ -30,7 +31,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from orderlake.plans import versions
 
@@ -72,9 +73,57 @@ def wait_for_clock(spark: SparkSession, checkpoint: str, most_seconds: float = 6
         time.sleep(behind + 0.001)
 
 
+class LateRowWatch(StreamingQueryListener):
+    """Counts the rows that each query's micro-batches drop as late, and stops watched queries that do."""
+
+    def __init__(self):
+        self.late: dict[str, int] = {}
+        self.watched: dict[str, StreamingQuery] = {}
+
+    def watch(self, query: StreamingQuery) -> None:
+        self.watched[str(query.runId)] = query
+        if self.late.get(str(query.runId)):
+            query.stop()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        run = str(event.progress.runId)
+        if late := sum(s.numRowsDroppedByWatermark for s in event.progress.stateOperators):
+            self.late[run] = self.late.get(run, 0) + late
+            if run in self.watched:
+                self.watched[run].stop()
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.watched.pop(str(event.runId), None)
+
+
+_watches: dict[str, LateRowWatch] = {}
+
+
+def _watch_of(spark: SparkSession) -> LateRowWatch:
+    """The application's one watch, listening since its first use."""
+    application = spark.sparkContext.applicationId
+    if application not in _watches:
+        _watches[application] = LateRowWatch()
+        spark.streams.addListener(_watches[application])
+    return _watches[application]
+
+
+def stop_if_late(spark: SparkSession, query: StreamingQuery) -> StreamingQuery:
+    """Stop the query as soon as a micro-batch of it drops rows behind the watermark; returns it."""
+    _watch_of(spark).watch(query)
+    return query
+
+
 def require_none_late(query: StreamingQuery) -> None:
-    """Raise an error if the query's recent micro-batches dropped rows behind the watermark."""
-    late = sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
+    """Raise an error if any micro-batch that the query ran dropped rows behind the watermark."""
+    recent = sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
+    late = max(recent, *(w.late.get(str(query.runId), 0) for w in _watches.values()), 0)
     if late:
         raise RuntimeError(f"{query.name} dropped {late} rows as late")
 

@@ -13,7 +13,7 @@ from orderlake.lake import LakePaths, run_folder, use_session_defaults
 from orderlake.ml import sales_model
 from orderlake.operators.refine import valid_orders
 from orderlake.plans.silver_reports import silver_of
-from orderlake.streaming.dedup import first_seen, wait_for_clock
+from orderlake.streaming.dedup import first_seen, stop_if_late, wait_for_clock
 from orderlake.streaming.jobs import feed_stream
 from orderlake.streaming.stages import DRAIN, RECORD_PLACE, Trigger, await_all
 
@@ -50,7 +50,7 @@ def start_scoring(records: DataFrame, model: PipelineModel, lake: LakePaths, tri
         .option("checkpointLocation", lake.checkpoint(CHECKPOINT))
         .queryName(CHECKPOINT)
     )
-    return trigger.apply(writer).start()
+    return stop_if_late(records.sparkSession, trigger.apply(writer).start())
 
 
 def live_sales_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from orderlake import schema
 from orderlake.functions.codec import decode_records
 from orderlake.lake import LakePaths, use_session_defaults
 from orderlake.operators import marts, refine
-from orderlake.streaming.dedup import first_seen, require_none_late, wait_for_clock
+from orderlake.streaming.dedup import first_seen, require_none_late, stop_if_late, wait_for_clock
 from orderlake.streaming.snapshot import SnapshotSink
 
 
@@ -147,7 +147,8 @@ def start_bronze(records: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN)
 def start_silver(bronze: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN) -> StreamingQuery:
     use_session_defaults(bronze.sparkSession)
     wait_for_clock(bronze.sparkSession, lake.checkpoint("silver_orders"))
-    return start_append(silver_rows(bronze), lake.silver, lake.checkpoint("silver_orders"), "silver_orders", trigger)
+    query = start_append(silver_rows(bronze), lake.silver, lake.checkpoint("silver_orders"), "silver_orders", trigger)
+    return stop_if_late(bronze.sparkSession, query)
 
 
 GOLD_TABLES = {
@@ -191,6 +192,7 @@ def await_any(spark: SparkSession, queries: list[StreamingQuery], poll_seconds:
                 error = q.exception()
                 if error is not None:
                     raise error
+                require_none_late(q)
                 return q
 
 

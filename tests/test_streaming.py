@@ -122,7 +122,7 @@ def test_restart_without_new_input_adds_nothing(spark, lake_run):
 
 
 def test_snapshot_sink_replay_is_harmless(spark, tmp_path):
-    sink = SnapshotSink(str(tmp_path / "gold"), keep=2)
+    sink = SnapshotSink(str(tmp_path / "gold"), keep=2, keep_seconds=0)
     one = spark.createDataFrame([(1, "a")], "k int, v string")
     two = spark.createDataFrame([(2, "b")], "k int, v string")
     sink(one, 0)
@@ -134,6 +134,13 @@ def test_snapshot_sink_replay_is_harmless(spark, tmp_path):
     assert published_versions(spark, str(tmp_path / "gold")) == [2, 3]
 
 
+def test_snapshots_stay_for_slow_readers(spark, tmp_path):
+    sink = SnapshotSink(str(tmp_path), keep=1)
+    for i in range(3):
+        sink(spark.range(i), i)
+    assert published_versions(spark, str(tmp_path)) == [0, 1, 2]
+
+
 def test_first_seen_keeps_nan_and_null_ids(spark, tmp_path):
     rows = [
         line(None, 1, 1, "1.00", "1.00", 1, "Air", 1, 1, T1),
