@@ -9,9 +9,11 @@ options of a selection included; scripts, styles and hidden elements do not.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Generator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 from typing import Any
 
 import pandas as pd
@@ -20,10 +22,17 @@ from pyspark.sql import functions as F
 
 from orderlake.lake import table_path
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
+# A quote opens a value only right after an equals sign. No part gives back what it matched, so reading takes time
+# in proportion to the page; a tag that the page ends within is matched up to there.
+VALUE = r"""\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?"""
+TAG = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:{VALUE})?)*+)(?:>|\Z)", re.S
+)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>"'][^\s>]*+))?)?""")
 MAY_HIDE = re.compile(r"hidden|style", re.I)
 START = re.compile(r"\bstart\s*=\s*[\"']?(-?\d+)", re.I)
+SPAN = {kind: re.compile(rf"\b{kind}\s*=\s*[\"']?(\d+)", re.I) for kind in ("colspan", "rowspan")}
+MOST_SPANNED = {"colspan": 1000, "rowspan": 65534}  # as browsers limit them
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -213,9 +222,61 @@ def _list(element: Element) -> Generator:
     return lines
 
 
+def _span(cell: Element, kind: str) -> int:
+    """Columns or rows that a cell takes; a row span of zero means all rows below."""
+    found = SPAN[kind].search(cell.attributes)
+    span = int(found[1][:6]) if found else 1
+    return min(span, MOST_SPANNED[kind]) or (MOST_SPANNED[kind] if kind == "rowspan" else 1)
+
+
+@dataclass(slots=True)
+class Grid:
+    """Table rows as cells of a first column, a number of columns and a text."""
+
+    rows: list[list[tuple[int, int, str]]] = field(default_factory=list)
+    # First column, end and rows left of cells that reach down.
+    reaching: list[tuple[int, int, int]] = field(default_factory=list)
+
+    def add(self, cells: list[tuple[int, int, str]]) -> None:
+        """One more row of column spans, row spans and texts."""
+        row, column, reaching = [], 0, [(a, b, left - 1) for a, b, left in self.reaching if left > 1]
+        taken = sorted((a, b) for a, b, _ in self.reaching)
+        for columns, rows, text in cells:
+            while taken and taken[0][0] <= column:
+                column = max(column, taken.pop(0)[1])
+            row.append((column, columns, text))
+            if rows > 1:
+                reaching.append((column, column + columns, rows - 1))
+            column += columns
+        self.rows.append(row)
+        self.reaching = reaching
+
+    def lines(self) -> list[str]:
+        """Rows with text, each column as wide as its widest cell; spanning cells widen their last column."""
+        widths: dict[int, int] = {column: 0 for column in sorted({c for row in self.rows for c, _, _ in row})}
+        for column, columns, text in (cell for row in self.rows for cell in row):
+            if columns == 1:
+                widths[column] = max(widths[column], len(text))
+        starts = list(widths)
+        for column, columns, text in (cell for row in self.rows for cell in row):
+            if columns > 1:
+                spanned = starts[bisect_left(starts, column) : bisect_left(starts, column + columns)]
+                missing = len(text) - sum(widths[c] + 2 for c in spanned) + 2
+                widths[spanned[-1]] += max(0, missing)
+        places = dict(zip(starts, accumulate((widths[c] + 2 for c in starts), initial=0)))
+        found = []
+        for row in self.rows:
+            line = ""
+            for column, _, text in row:
+                if text:
+                    line = line.ljust(places[column]) + text
+            found.append(line)
+        return [line for line in found if line]
+
+
 def _table(element: Element) -> Generator:
-    """Rows as lines, each column as wide as its widest cell; captions and stray text come first."""
-    rows: list[list[str]] = []
+    """Rows as lines with aligned columns; captions and stray text come first."""
+    grid = Grid()
     other = Layout()
 
     def gather(part: Element) -> Generator:
@@ -225,11 +286,11 @@ def _table(element: Element) -> Generator:
             elif not _seen(child):
                 continue
             elif child.tag == "tr":
-                cells = [c for c in child.children if isinstance(c, Element) and c.tag in ("td", "th") and _seen(c)]
-                row: list[str] = []
-                rows.append(row)
-                for c in cells:
-                    row.append(" ".join(filter(None, (yield _lines(c)))))
+                row = []
+                for c in child.children:
+                    if isinstance(c, Element) and c.tag in ("td", "th") and _seen(c):
+                        row.append((_span(c, "colspan"), _span(c, "rowspan"), " ".join(filter(None, (yield _lines(c))))))
+                grid.add(row)
                 for c in child.children:
                     if isinstance(c, str):
                         other.text(c)
@@ -242,9 +303,7 @@ def _table(element: Element) -> Generator:
 
     yield gather(element)
     other.end_line()
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
-    aligned = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
-    return other.lines + [line for line in aligned if line]
+    return other.lines + grid.lines()
 
 
 def rendered(html: str | None) -> str:

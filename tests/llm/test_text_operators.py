@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -288,6 +289,32 @@ def test_text_of_formulas_drawings_and_forms_comes_out():
     assert rendered(page).split() == ["Let", "x=1", "North", "South", "a", "b", "red", "blue", "plan"]
 
 
+def test_quotes_outside_of_values_hide_no_text():
+    assert rendered("<p title=it's>Visible</p><p>and it's here</p>") == "Visible\n\nand it's here"
+    assert rendered("""<p class='a>b' data-x="it's" '>one</p>1 < 2 <b""") == "one\n\n1 < 2"
+    assert rendered("<p style=display:none title='x'>gone</p><a href=/a/>link</a> <i x= hidden>kept</i>") == "link kept"
+
+
+@pytest.mark.parametrize("part", ["<a '", '<a b="', "<!x", "</a", "<a b", "<td colspan=1000 rowspan=0>x", "<", "<a =\"'"])
+def test_reading_takes_time_in_proportion_to_the_page(part):
+    started = time.process_time()
+    rendered(part * 40_000)
+    assert time.process_time() - started < 5
+
+
+def test_cells_that_span_columns_and_rows_keep_later_ones_aligned():
+    page = (
+        "<table><tr><th>day<th colspan=2>sales<th>note<tr><td rowspan=2>Monday<td>1<td>200<td>a"
+        "<tr><td>30<td>4<td>b<tr><td colspan=3>all of these together<td>c</table>"
+    )
+    assert rendered(page).split("\n") == [
+        "day     sales          note",
+        "Monday  1   200        a",
+        "        30  4          b",
+        "all of these together  c",
+    ]
+
+
 def test_deeply_nested_pages_are_laid_out():
     for tag in ("font", "div", "pre", "blockquote"):
         assert rendered(f"<{tag}>" * 5000 + "text") == "text", tag
