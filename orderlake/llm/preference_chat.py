@@ -41,7 +41,8 @@ def preference_rows(turns: DataFrame) -> DataFrame:
     """One row per pair: ``prompt``, and the segments ``chosen`` and ``rejected`` after it.
 
     ``turns`` has ``pair_id``, ``preferred`` (boolean), ``turn``, ``role`` and ``text``. Turns are
-    ordered by number, then role and text. A missing role or text is empty. If one side continues
+    ordered by number, then role and text. A missing role or text is empty. Turns whose ``preferred`` is
+    null belong to neither side and are left out. If one side continues
     the other, the shorter completion has no segments; pairs that lack a side are left out.
     """
     turn = F.struct("turn", "role", "text")

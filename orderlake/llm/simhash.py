@@ -2,10 +2,10 @@
 
 Equal fingerprints are one point. Two points that differ in at most ``MOST_BITS`` of 64 bits agree
 on all but ``MOST_BITS`` of any blocks the bits are cut into, so they share a group in at least one
-of the groupings by such agreeing blocks. A group too large for one task is a vantage-point node:
-its points go to shards by their Hamming distance to the group's vantage point, and by the
-triangle inequality only shards whose distances differ by at most ``MOST_BITS`` are searched
-together. The search itself compares every pair that is left, so no link is missed.
+of the groupings by such agreeing blocks. Every group is a vantage-point node: its points are put in order of
+their Hamming distance to one of them, and by the triangle inequality only points whose distances
+differ by at most ``MOST_BITS`` are compared. A group too large for one task is cut into shards by these
+distances, and shards within the bound are searched together. Nothing else is left out, so no link is missed.
 """
 
 from __future__ import annotations
@@ -162,13 +162,18 @@ def merged_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarra
 def local_links(cells: np.ndarray, prints: np.ndarray, ids: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all close points within each cell; ``cells`` is sorted.
 
-    Instead of all close pairs, each point is linked to the first point of its set.
+    A cell's first point is its vantage point. Points stand in order of their distance to it, so a point is compared
+    with those after it until their distances differ by more than ``most_bits``. Instead of all close pairs, each
+    point is linked to the first point of its set.
     """
     labels = np.arange(len(cells))
     prints = prints.view(np.uint64)  # bitwise_count would take a negative number's absolute value
+    shell = np.bitwise_count(prints ^ prints[np.searchsorted(cells, cells)]).astype(np.int64)
+    order = np.lexsort((shell, cells))
+    prints, ids, shell = prints[order], ids[order], shell[order]
     ends = np.searchsorted(cells, cells, side="right")
     at, shift = labels.copy(), 1
-    while len(at := at[at + shift < ends[at]]):
+    while len(at := at[at + shift < ends[at]]) and len(at := at[shell[at + shift] - shell[at] <= most_bits]):
         near = np.bitwise_count(prints[at] ^ prints[at + shift]) <= most_bits
         if near.any():
             labels = merged_labels(labels, at[near], at[near] + shift)

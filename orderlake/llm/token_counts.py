@@ -50,8 +50,12 @@ def paragraphs(text: Column) -> Column:
 
 
 def section_tokens(documents: DataFrame, parts: Column, definition: str) -> DataFrame:
-    """One row per document and part: ``doc_id``, ``part`` from 0, its ``n_chars`` and ``n_tokens``."""
-    parted = documents.select("doc_id", F.transform(parts, lambda p: F.coalesce(p, F.lit(""))).alias("parts"))
+    """One row per document and part: ``doc_id``, ``part`` from 0, its ``n_chars`` and ``n_tokens``.
+
+    A null part is empty; a document whose array of parts is null or empty has no rows.
+    """
+    none = F.array().cast("array<string>")
+    parted = documents.select("doc_id", F.transform(F.coalesce(parts, none), lambda p: F.coalesce(p, F.lit(""))).alias("parts"))
     counted = parted.select(
         "doc_id", F.transform("parts", lambda p: F.length(p)).alias("chars"), part_tokens(F.col("parts"), definition).alias("tokens")
     )

@@ -133,6 +133,31 @@ def test_near_duplicates_match_all_pairs(spark, documents):
     assert Counter(r[0] for r in kept.where("doc_id IS NOT NULL").select("doc_id").collect()) == Counter(set(group.values()))
 
 
+def test_links_within_cells_join_all_close_points():
+    draw = random.Random(11)
+    prints = np.array([sum(1 << b for b in draw.sample(range(64), draw.choice([1, 3, 5]))) for _ in range(600)], np.uint64).view(np.int64)
+    cells = np.sort(np.array([draw.randrange(9) for _ in prints]))
+    ids = np.arange(1000, 1600)
+
+    def sets(links):
+        found = {i: {i} for i in ids.tolist()}
+        for a, b in links:
+            if found[a] is not found[b]:
+                found[a] |= found[b]
+                for member in found[b]:
+                    found[member] = found[a]
+        return {frozenset(s) for s in found.values()}
+
+    close = [
+        (i, j)
+        for i in range(600)
+        for j in range(i)
+        if cells[i] == cells[j] and ((int(prints[i]) ^ int(prints[j])) % 2**64).bit_count() <= 4
+    ]
+    got = simhash.local_links(cells, prints, ids, 4)
+    assert sets(zip(*[x.tolist() for x in got])) == sets([(i + 1000, j + 1000) for i, j in close])
+
+
 def test_crowded_groups_are_searched_in_shards(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD_POINTS", 20)
     prints = sorted({sum(1 << b for b in random.Random(i).sample(range(40), 3)) for i in range(300)})
@@ -264,6 +289,12 @@ def test_tokens_go_to_the_part_that_holds_most_of_them(spark, documents):
     assert len(counts) == 4 and sum(counts) == len(Tokenizer.from_str(tokenizer_definition()).encode("One line.\nAnother  line\n\nend").ids)
 
 
+def test_null_parts_and_documents_without_parts(spark):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [None, "a word"])], "doc_id int, parts array<string>")
+    got = token_counts.section_tokens(rows, F.col("parts"), tokenizer_definition()).collect()
+    assert sorted((r["doc_id"], r["part"], r["n_chars"]) for r in got) == [(3, 0, 0), (3, 1, 6)]
+
+
 def test_page_text_is_laid_out():
     page = """<html><head><title>t</title></head><body><h1>Head &amp; more</h1><p>One<p>Two <b>bold</b><br>next
       <script>x = "<p>no</p>"</script><div style="display:none">no</div><ul><li>a<li>b<ol start=3><li>c</ol></ul>
