@@ -69,7 +69,8 @@ def passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``passage_id`` stands for all items with the same words; ``benchmark`` is the stored table
     of ``distinct_items``. One row per gram that met, so the passages of a long run overlap. Only
-    documents with such grams are read again, to compare the words around them.
+    documents with such grams are read again, for the words around them. Matches stay single rows, however many
+    a document has.
     """
     reach = SPAN - GRAM_WORDS
     item_words = F.transform("words", lambda w: F.xxhash64(w))
@@ -87,33 +88,32 @@ def passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    met = (
-        documents.select("doc_id", F.explode(_chosen(F.col("text"))).alias("chosen"))
-        .withColumn("gram", gram_hash(F.col("chosen")))
-        .join(small_side(item_grams), "gram")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list(
-                F.struct(gram_position(F.col("chosen")).alias("position"), "passage_id", "left", "right")
-            ).alias("grams")
-        )
-    )
+    grams = documents.select("doc_id", F.explode(F.transform(_chosen(F.col("text")), gram_hash)).alias("gram"))
+    wanted = small_side(stored(item_grams.select("gram").distinct()))
+    suspects = small_side(stored(grams.join(wanted, "gram", "left_semi").select("doc_id").distinct()))
+
+    def placed(hashes: Column) -> Column:
+        def gram(chosen: Column) -> Column:
+            position = gram_position(chosen)
+            return F.struct(
+                gram_hash(chosen).alias("gram"),
+                position.alias("position"),
+                _around(hashes, position, reach, -1).alias("before"),
+                _around(hashes, position, reach, 1).alias("after"),
+            )
 
-    def extended(hashes: Column, gram: Column) -> Column:
-        before = _same_words(_around(hashes, gram["position"], reach, -1), gram["left"])
-        after = _same_words(_around(hashes, gram["position"], reach, 1), gram["right"])
-        return F.struct(
-            gram["passage_id"].alias("passage_id"),
-            (gram["position"] - before).alias("first"),
-            (gram["position"] + GRAM_WORDS + after).alias("end"),
-        )
+        return F.transform(chosen_grams(hashes, GRAM_WORDS, WINDOW_GRAMS), gram)
 
-    runs_met = bind(_hashes(F.col("text")), lambda h: F.transform("grams", lambda g: extended(h, g)))
+    around = documents.join(suspects, "doc_id", "left_semi").select("doc_id", F.explode(bind(_hashes(F.col("text")), placed)).alias("met"))
     found = (
-        documents.select("doc_id", "text")
-        .join(small_side(stored(met)), "doc_id")
-        .select("doc_id", F.explode(runs_met).alias("run"))
-        .select("doc_id", "run.*")
+        around.select("doc_id", "met.*")
+        .join(small_side(item_grams), "gram")
+        .select(
+            "doc_id",
+            "passage_id",
+            (F.col("position") - _same_words(F.col("before"), F.col("left"))).alias("first"),
+            (F.col("position") + GRAM_WORDS + _same_words(F.col("after"), F.col("right"))).alias("end"),
+        )
         .where(F.col("end") - F.col("first") >= SPAN)
     )
     short_items = benchmark.where(F.size("words").between(1, SPAN - 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import time
 from collections import Counter
 
@@ -199,6 +200,41 @@ def test_decontamination_finds_every_passage(spark, documents):
     assert {r["doc_id"] for r in kept.collect()} == {None, 1, 2, 3, 4, 11, 12}
 
 
+def brute_force_overlap(text: str, items: dict[str, str]) -> tuple[int, list[str]]:
+    """Words of a text inside any 13 words of an item (all words of a shorter one), and those items."""
+
+    def plain(t: str) -> list[str]:
+        return re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
+
+    held, hit, found = plain(text), set(), set()
+    for item_id, item in items.items():
+        wanted = plain(item)
+        size = min(13, len(wanted))
+        windows = {tuple(wanted[i : i + size]) for i in range(len(wanted) - size + 1)} if size else set()
+        for i in range(len(held) - size + 1):
+            if tuple(held[i : i + size]) in windows:
+                hit.update(range(i, i + size))
+                found.add(item_id)
+    return len(hit), sorted(found)
+
+
+def test_decontamination_matches_brute_force(spark, documents):
+    draw = random.Random(21)
+    items = {str(i): " ".join(draw.choices(WORDS, k=draw.choice([2, 5, 12, 13, 14, 40]))) for i in range(60)}
+    texts = {}
+    for i in range(200):
+        parts = [" ".join(draw.choices(WORDS, k=draw.randrange(30)))]
+        for _ in range(draw.randrange(5)):  # pieces of items, repeated pieces among them
+            words = items[str(draw.randrange(60))].split()
+            start = draw.randrange(3)
+            parts += [" ".join(words[start : start + draw.randrange(10, 45)]) * draw.choice([1, 1, 2]), draw.choice(WORDS)]
+        texts[i] = " ".join(parts)
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    found = decontamination.contamination(documents([(i, t, "a") for i, t in texts.items()]), benchmark).collect()
+    expected = {i: brute_force_overlap(t, items) for i, t in texts.items()}
+    assert {r["doc_id"]: (r["n_hit"], r["item_ids"]) for r in found} == {i: e for i, e in expected.items() if e[0]}
+
+
 def test_toxic_words_are_found_in_held_out_texts(spark, documents):
     # Insults, made up for this test.
     rng = random.Random(3)
