@@ -4,6 +4,7 @@
     python -m orderlake bronze  --root ROOT [--kafka HOST:PORT] [--continuous]
     python -m orderlake silver  --root ROOT [--continuous] [--max-files-per-trigger N]
     python -m orderlake gold    --root ROOT [--continuous] [--max-files-per-trigger N]
+    python -m orderlake hourly  --root ROOT [--continuous]
     python -m orderlake rebuild --root ROOT
     python -m orderlake import  --export-dir DIR --root ROOT
     python -m orderlake train   --root ROOT
@@ -15,7 +16,8 @@
 ``publish`` imports export CSV files and publishes them as keyed JSON records to the topic.
 ``bronze``, ``silver`` and ``gold`` run the streaming stages under the lake root, draining the
 available input and stopping unless ``--continuous`` is given; ``gold`` runs its three queries
-concurrently and returns when any of them stops. ``rebuild`` computes silver anew from all of bronze
+concurrently and returns when any of them stops. ``hourly`` publishes each hour's sales once it has closed, and keeps
+lines that land later apart. ``rebuild`` computes silver anew from all of bronze
 and replaces it for readers; ``import`` adds export files straight to silver. ``train`` fits the sales model on silver,
 logs the holdout RMSE and saves the model under the root; ``score`` streams the topic's events through it.
 ``compact`` merges small silver files, ``repair`` takes out lines that were imported twice, and ``erase`` nulls the
@@ -40,7 +42,7 @@ from orderlake.plans.export_jobs import export_records, import_into_silver
 from orderlake.plans.silver_table import imports_table, read_silver, rebuild_silver, silver_table
 from orderlake.sources.export_csv import scan_export_files
 from orderlake.sources.topic import DEFAULT_TOPIC, publish_to_folder, publish_to_kafka, read_kafka_stream, read_record_files_stream
-from orderlake.streaming import scoring, stages
+from orderlake.streaming import hourly, scoring, stages
 
 log = logging.getLogger("orderlake")
 
@@ -76,6 +78,12 @@ def gold(spark: SparkSession, args) -> None:
     stages.await_until_one_stops(spark, queries, _trigger(args))
 
 
+def hourly_sales(spark: SparkSession, args) -> None:
+    lake = LakePaths(args.root)
+    queries = hourly.start_hourly(stages.read_silver_stream(spark, lake.silver), lake, _trigger(args))
+    stages.await_until_one_stops(spark, queries, _trigger(args))
+
+
 def rebuild(spark: SparkSession, args) -> None:
     rebuild_silver(spark, LakePaths(args.root))
 
@@ -122,6 +130,7 @@ COMMANDS = {
     "bronze": bronze,
     "silver": silver,
     "gold": gold,
+    "hourly": hourly_sales,
     "rebuild": rebuild,
     "import": import_lines,
     "train": train,

@@ -127,6 +127,16 @@ class LakePaths:
         """Predicted sales of events, as they arrive."""
         return self._at("gold", "sales_predictions")
 
+    @property
+    def hourly_sales(self) -> str:
+        """Sales of every closed hour, each published once."""
+        return self._at("gold", "hourly_sales")
+
+    @property
+    def late_sales(self) -> str:
+        """Order lines that landed after their hour had closed."""
+        return self._at("gold", "late_sales")
+
     @property
     def gold_sales(self) -> str:
         return self._at("gold", "sales_summary")
