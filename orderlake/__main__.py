@@ -62,13 +62,13 @@ def publish(spark: SparkSession, args) -> None:
 def bronze(spark: SparkSession, args) -> None:
     lake = LakePaths(args.root)
     records = read_kafka_stream(spark, args.kafka, args.topic) if args.kafka else read_record_files_stream(spark, lake.topic)
-    stages.await_all([stages.start_bronze(records, lake, _trigger(args))])
+    stages.await_all([stages.start_bronze(records, lake, _trigger(args), args.writers_per_day)])
 
 
 def silver(spark: SparkSession, args) -> None:
     lake = LakePaths(args.root)
     bronze_rows = stages.read_bronze_stream(spark, lake.bronze, args.max_files_per_trigger)
-    stages.await_all([stages.start_silver(bronze_rows, lake, _trigger(args))])
+    stages.await_all([stages.start_silver(bronze_rows, lake, _trigger(args), args.writers_per_day)])
 
 
 def gold(spark: SparkSession, args) -> None:
@@ -157,6 +157,12 @@ def main(argv: list[str] | None = None) -> None:
         default=None,
         help="cap on table files per micro-batch for silver and gold, so a backlog drains in steps",
     )
+    parser.add_argument(
+        "--writers-per-day",
+        type=int,
+        default=None,
+        help="tasks that write one day of a micro-batch (bronze, silver); an eighth of the shuffle width by default",
+    )
     args = parser.parse_args(argv)
     spark = use_session_defaults(SparkSession.builder.appName(f"orderlake-{args.command}").getOrCreate())
     COMMANDS[args.command](spark, args)

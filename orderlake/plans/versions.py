@@ -42,22 +42,38 @@ def _number(name: str, prefix: str) -> int | None:
     return int(digits) if digits.isdigit() else None
 
 
-def published(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
-    """(number, path) of every published version under ``root``, oldest first."""
-    jvm, fs, base = _fs(spark, root)
+def _attempts(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, path) of every version folder, published or not, oldest first, from one listing."""
+    _, fs, base = _fs(spark, root)
     if not fs.exists(base):
         return []
-    found = []
-    for status in fs.listStatus(base):
-        number = _number(status.getPath().getName(), prefix)
-        if status.isDirectory() and number is not None:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-                found.append((number, status.getPath().toString()))
-    return sorted(found)
+    folders = [s.getPath() for s in fs.listStatus(base) if s.isDirectory()]
+    numbered = [(_number(f.getName(), prefix), f.toString()) for f in folders]
+    return sorted((number, path) for number, path in numbered if number is not None)
+
+
+def _is_published(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/{MARKER}")
+
+
+def published(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, path) of every published version under ``root``, oldest first."""
+    return [(number, path) for number, path in _attempts(spark, root, prefix) if _is_published(spark, path)]
+
+
+def _last_published(spark: SparkSession, attempts: list[tuple[int, str]]) -> tuple[int, str] | None:
+    return next((a for a in reversed(attempts) if _is_published(spark, a[1])), None)
+
+
+def newest(spark: SparkSession, root: str, prefix: str) -> tuple[int, str] | None:
+    """(number, path) of the newest published version, if any; older ones are not looked at."""
+    return _last_published(spark, _attempts(spark, root, prefix))
 
 
-def is_published(spark: SparkSession, root: str, prefix: str, number: int) -> bool:
-    return any(n == number for n, _ in published(spark, root, prefix))
+def next_number(spark: SparkSession, root: str, prefix: str) -> int:
+    """The number that follows the newest published version's, or 0."""
+    last = newest(spark, root, prefix)
+    return last[0] + 1 if last else 0
 
 
 def batch_tag(batch: DataFrame, batch_id: int) -> str:
@@ -72,19 +88,20 @@ def new_batch_path(spark: SparkSession, root: str, prefix: str, tag: str) -> str
     Versions are numbered on from the last published one, so they keep growing when a table gets
     a new checkpoint, whose batch ids start at zero again.
     """
-    before = published(spark, root, prefix)
-    if any(f"-{tag}-" in path.rsplit("/", 1)[-1] for _, path in before):
+    attempts = _attempts(spark, root, prefix)
+    if any(f"-{tag}-" in path.rsplit("/", 1)[-1] and _is_published(spark, path) for _, path in attempts):
         return None
-    number = before[-1][0] + 1 if before else 0
+    last = _last_published(spark, attempts)
+    number = last[0] + 1 if last else 0
     return f"{root.rstrip('/')}/{prefix}{number:020d}-{tag}-{uuid.uuid4().hex[:12]}"
 
 
 def latest(spark: SparkSession, root: str, prefix: str) -> str:
     """Path of the newest published version under ``root``."""
-    versions = published(spark, root, prefix)
-    if not versions:
+    last = newest(spark, root, prefix)
+    if last is None:
         raise FileNotFoundError(f"no published version under {root}")
-    return versions[-1][1]
+    return last[1]
 
 
 def mark_published(spark: SparkSession, path: str) -> None:

@@ -125,10 +125,15 @@ def start_append(
     name: str,
     trigger: Trigger = DRAIN,
     salt_of: list[str] | None = None,
+    spread: int | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a table partitioned by year, month and day, few files per folder."""
+    """Append a stream to a table partitioned by year, month and day, few files per folder.
+
+    ``spread`` is the number of tasks that write one day of a micro-batch. Most of a live batch is one day, so raise it
+    where landing that day takes too long; every task adds a file.
+    """
     writer = (
-        clustered_by_date(rows, salt_of).writeStream.format("parquet")
+        clustered_by_date(rows, salt_of, spread).writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -138,16 +143,19 @@ def start_append(
     return trigger.apply(writer).start()
 
 
-def start_bronze(records: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN) -> StreamingQuery:
+def start_bronze(records: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN, spread: int | None = None) -> StreamingQuery:
+    """Append decoded topic records to bronze; ``spread`` as in ``start_append``."""
     use_session_defaults(records.sparkSession)
     rows = bronze_rows(records)
-    return start_append(rows, lake.bronze, lake.checkpoint("bronze_orders"), "bronze_orders", trigger, RECORD_PLACE)
+    return start_append(rows, lake.bronze, lake.checkpoint("bronze_orders"), "bronze_orders", trigger, RECORD_PLACE, spread)
 
 
-def start_silver(bronze: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN) -> StreamingQuery:
+def start_silver(bronze: DataFrame, lake: LakePaths, trigger: Trigger = DRAIN, spread: int | None = None) -> StreamingQuery:
+    """Append refined bronze rows to silver; ``spread`` as in ``start_append``."""
     use_session_defaults(bronze.sparkSession)
     wait_for_clock(bronze.sparkSession, lake.checkpoint("silver_orders"))
-    query = start_append(silver_rows(bronze), lake.silver, lake.checkpoint("silver_orders"), "silver_orders", trigger)
+    checkpoint = lake.checkpoint("silver_orders")
+    query = start_append(silver_rows(bronze), lake.silver, checkpoint, "silver_orders", trigger, spread=spread)
     return stop_if_late(bronze.sparkSession, query)
 
 

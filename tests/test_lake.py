@@ -29,3 +29,18 @@ def test_versions_publish_only_complete_writes(spark, tmp_path):
     (tmp_path / "table" / unfinished.rsplit("/", 1)[1]).mkdir()
     assert [n for n, _ in versions.published(spark, root, "v=")] == [1]
     assert versions.latest(spark, root, "v=").endswith(first.rsplit("/", 1)[1])
+    assert versions.next_number(spark, root, "v=") == 2
+    versions.mark_published(spark, unfinished)
+    assert versions.next_number(spark, root, "v=") == 3
+
+
+def test_a_published_batch_is_not_written_again(spark, tmp_path):
+    root = str(tmp_path / "table")
+    assert versions.newest(spark, root, "v=") is None
+    crashed = versions.new_batch_path(spark, root, "v=", "query.0")
+    (tmp_path / "table" / crashed.rsplit("/", 1)[1]).mkdir(parents=True)
+    again = versions.new_batch_path(spark, root, "v=", "query.0")
+    assert again and again != crashed
+    spark.range(1).write.parquet(again)
+    assert versions.new_batch_path(spark, root, "v=", "query.0") is None
+    assert "v=00000000000000000001-query.1-" in versions.new_batch_path(spark, root, "v=", "query.1")
