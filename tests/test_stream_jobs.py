@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import feed_jobs
@@ -13,6 +14,15 @@ def _rows(df):
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+@pytest.fixture(scope="module")
+def folders(spark, sf0001, tmp_path_factory) -> str:
+    """The tables, each a folder of several files."""
+    root = tmp_path_factory.mktemp("folders")
+    for name in ("order_feed", "order_lines"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
+
+
 def test_subscribe_reads_every_record_once_across_a_restart(spark, sf0001):
     got = jobs.topic_subscribe_job(spark, sf0001)
     feed = spark.read.parquet(f"{sf0001}/order_feed.parquet").select(*got.columns)
@@ -53,3 +63,7 @@ def test_horizon_dedup_keeps_each_id_once(spark, sf0001):
 def test_partition_counts_cover_all_rows(spark, sf0001):
     counts = feed_jobs.bronze_partition_write_job(spark, sf0001)
     assert counts.agg(F.sum("rows")).first()[0] == spark.read.parquet(f"{sf0001}/order_feed.parquet").count()
+
+
+def test_horizon_dedup_reads_a_table_of_several_files(spark, sf0001, folders):
+    assert jobs.dedup_within_horizon_job(spark, folders).count() == jobs.dedup_within_horizon_job(spark, sf0001).count() > 0
