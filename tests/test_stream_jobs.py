@@ -67,3 +67,9 @@ def test_partition_counts_cover_all_rows(spark, sf0001):
 
 def test_horizon_dedup_reads_a_table_of_several_files(spark, sf0001, folders):
     assert jobs.dedup_within_horizon_job(spark, folders).count() == jobs.dedup_within_horizon_job(spark, sf0001).count() > 0
+
+
+def test_ingestion_stamp_covers_a_table_of_several_files(spark, folders):
+    out = jobs.ingestion_stamp_job(spark, folders)
+    assert_same_rows(out.drop("ingestion_time"), *_rows(feed_jobs.read_feed(spark, folders).select("topic", "partition", "offset")))
+    assert out.filter("ingestion_time IS NULL").count() == 0
