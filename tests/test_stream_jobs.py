@@ -73,3 +73,7 @@ def test_ingestion_stamp_covers_a_table_of_several_files(spark, folders):
     out = jobs.ingestion_stamp_job(spark, folders)
     assert_same_rows(out.drop("ingestion_time"), *_rows(feed_jobs.read_feed(spark, folders).select("topic", "partition", "offset")))
     assert out.filter("ingestion_time IS NULL").count() == 0
+
+
+def test_the_lake_takes_a_table_of_several_files(spark, folders):
+    assert_same_rows(jobs.lake_end_to_end_job(spark, folders), *_rows(feed_jobs.feed_to_daily_sales_job(spark, folders)))
