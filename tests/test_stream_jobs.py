@@ -77,3 +77,8 @@ def test_ingestion_stamp_covers_a_table_of_several_files(spark, folders):
 
 def test_the_lake_takes_a_table_of_several_files(spark, folders):
     assert_same_rows(jobs.lake_end_to_end_job(spark, folders), *_rows(feed_jobs.feed_to_daily_sales_job(spark, folders)))
+
+
+def test_subscribe_reads_a_table_of_several_files_once(spark, folders):
+    got = jobs.topic_subscribe_job(spark, folders)
+    assert_same_rows(got, *_rows(feed_jobs.read_feed(spark, folders).select(*got.columns)))
