@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.lake import LakePaths
 from orderlake.plans import feed_jobs
-from orderlake.streaming import jobs
+from orderlake.streaming import jobs, stages
 from tests.frames import assert_same_rows
 
 
@@ -82,3 +83,18 @@ def test_the_lake_takes_a_table_of_several_files(spark, folders):
 def test_subscribe_reads_a_table_of_several_files_once(spark, folders):
     got = jobs.topic_subscribe_job(spark, folders)
     assert_same_rows(got, *_rows(feed_jobs.read_feed(spark, folders).select(*got.columns)))
+
+
+def test_a_drained_lake_has_one_file_for_each_order_date(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(stages, "files_per_folder", lambda _: 25)  # as with 200 shuffle partitions
+    stages.run_lake(spark, jobs.feed_stream(spark, sf0001), LakePaths(str(tmp_path)))
+    files = [f.parent for f in (tmp_path / "silver/orders").glob("year=*/month=*/day=*/*.parquet")]
+    assert len(files) == len(set(files)) > 0
+
+
+def test_a_busy_order_date_is_spread_over_several_files(spark, monkeypatch):
+    monkeypatch.setattr(stages, "files_per_folder", lambda _: 25)
+    monkeypatch.setattr(stages, "LINES_PER_FILE", 10)
+    lines = spark.range(35).selectExpr("date'2025-01-01' AS Order_Date")
+    assert stages.files_per_order_date(lines) == 4
+    assert stages.files_per_order_date(lines.limit(0)) == 1
