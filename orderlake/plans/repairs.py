@@ -15,7 +15,7 @@ from orderlake.operators import marts, refine
 from orderlake.plans.kept_table import FILE, KeptTable, plain_path
 from orderlake.plans.silver_reports import SILVER_LINES_SQL, silver_of
 from orderlake.plans.silver_table import bronze_table, imports_table, read_silver, silver_table
-from orderlake.plans.tables import clustered
+from orderlake.plans.tables import clustered, few
 from orderlake.streaming.snapshot import publish_snapshot
 from orderlake.streaming.stages import gold_path
 
@@ -94,9 +94,8 @@ def refresh_gold(spark: SparkSession, lake: LakePaths) -> None:
         publish_snapshot(marts.with_processing_stamp(summary(silver)), gold_path(lake, name))
 
 
-def _requested(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows with ``requested``: whether either customer id of theirs is among ``customers``."""
-    asked = customers.select(F.col(customers.columns[0]).cast("bigint").alias("asked")).where("asked IS NOT NULL").distinct()
+def _requested(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows with ``requested``: whether either customer id of theirs is among ``asked``."""
     for number, column in enumerate(["Customer_Id", "Order_Customer_Id"]):
         ids = asked.select(F.col("asked").alias(f"asked_{number}"))
         rows = rows.join(ids, F.col(column) == F.col(f"asked_{number}"), "left")
@@ -105,16 +104,27 @@ def _requested(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def erase_from(table: KeptTable, customers: DataFrame) -> list[str]:
     """Null the personal fields of the customers' rows; returns older files that are left to remove."""
-    details = F.coalesce(*[F.col(c) for c in schema.PII_FIELDS]).isNotNull()
     if table.files():
-        holders = table.read(with_file=True).where(details).select("Customer_Id", "Order_Customer_Id", FILE)
-        if files := _affected(_requested(holders, customers).where("requested")):
-            rows = _requested(table.read(files), customers)
-            erased = {c: F.when(~F.col("requested"), F.col(c)) for c in schema.PII_FIELDS}
-            table.replace(files, clustered(rows.withColumns(erased).drop("requested")))
+        ids = customers.select(F.col(customers.columns[0]).cast("bigint").alias("asked")).where("asked IS NOT NULL").distinct().persist()
+        try:
+            copied = few(ids)
+            _erase(table, F.broadcast(ids) if copied else ids, moves_rows=not copied)
+        finally:
+            ids.unpersist()
     return table.remove_replaced()
 
 
+def _erase(table: KeptTable, asked: DataFrame, moves_rows: bool) -> None:
+    def without_details(rows: DataFrame) -> DataFrame:
+        erased = {c: F.when(~F.col("requested"), F.col(c)) for c in schema.PII_FIELDS}
+        return _requested(rows, asked).withColumns(erased).drop("requested")
+
+    details = F.coalesce(*[F.col(c) for c in schema.PII_FIELDS]).isNotNull()
+    holders = table.read(with_file=True).where(details).select("Customer_Id", "Order_Customer_Id", FILE)
+    if files := _affected(_requested(holders, asked).where("requested")):
+        table.rewrite(files, without_details, moves_rows)
+
+
 def erase_customers(spark: SparkSession, lake: LakePaths, customers: DataFrame) -> list[str]:
     """Erase the personal details of ``customers`` (ids in the first column) from bronze and silver.
 
