@@ -15,7 +15,7 @@ from orderlake.operators import marts, refine
 from orderlake.plans.kept_table import FILE, KeptTable, plain_path
 from orderlake.plans.silver_reports import SILVER_LINES_SQL, silver_of
 from orderlake.plans.silver_table import bronze_table, imports_table, read_silver, silver_table
-from orderlake.plans.tables import clustered, few
+from orderlake.plans.tables import few
 from orderlake.streaming.snapshot import publish_snapshot
 from orderlake.streaming.stages import gold_path
 
@@ -57,11 +57,16 @@ def repair_second_import(spark: SparkSession, lake: LakePaths) -> None:
     repeated = repeated_lines(both).select(F.col("Event_id").alias("repeated"), FILE).persist()
     try:
         affected = _affected(repeated)
+        events = repeated.select("repeated").distinct()
+        copied = few(events)
+        side = F.broadcast(events) if copied else events
+
+        def without_repeated(rows: DataFrame) -> DataFrame:
+            return rows.join(side, F.col("Event_id").eqNullSafe(F.col("repeated")), "left_anti")
+
         for table in tables:
             if files := affected & table.files():
-                rows = table.read(files)
-                kept = rows.join(repeated.select("repeated").distinct(), F.col("Event_id").eqNullSafe(F.col("repeated")), "left_anti")
-                table.replace(files, clustered(kept))
+                table.rewrite(files, without_repeated, moves_rows=not copied)
     finally:
         repeated.unpersist()
     if affected:
