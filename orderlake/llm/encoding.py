@@ -9,19 +9,22 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# A byte-level tokenizer always starts anew where one of these pieces ends: a word before a full stop
-# or comma, a run without white space, each with one space before it, or the white space between.
+# A byte-level tokenizer always starts anew where one of these pieces ends: a word before a full stop,
+# comma or white space, a run without white space, each with one space before it, or the white space between.
 # Unlike Python's, its white space leaves out the separators \x1c to \x1f.
 BLANK, SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-PIECES = re.compile(rf" ?[^\W\d_]++(?=[.,])| ?{SOLID}++|{BLANK}+(?!{SOLID})|{BLANK}+")
+PIECES = re.compile(rf" ?[^\W\d_]++(?=[.,\s])| ?{SOLID}++|{BLANK}+(?!{SOLID})|{BLANK}+")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Characters of pieces that a worker remembers before it starts afresh.
 REMEMBERED = 10_000_000
+# Characters of texts whose new pieces are encoded together.
+TOGETHER = 1_000_000
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -60,9 +63,21 @@ class Encoder:
     def _learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces, which are encoded together."""
         self.known_characters += sum(map(len, pieces))
-        ids = np.frombuffer(self._whole(self.apart["content"].join(pieces)), "<u4")
+        # Runs that begin with a space are told apart by it, all others need a token between them.
+        runs = [p for p in pieces if p[0] == " " and not p[-1].isspace()]
+        together = "".join(runs)
+        if self.added.search(together):
+            runs, together = [], ""
+        ids = np.frombuffer(self._whole(together), "<u4")
+        ends = np.cumsum(self.token_bytes[ids])
+        starts = np.searchsorted(ends, np.flatnonzero(np.frombuffer(together.encode(), np.uint8) == ord(" ")), "right").tolist()
+        self._remember(runs, ids, starts, [*starts[1:], len(ids)])
+        others = list(set(pieces).difference(runs))
+        ids = np.frombuffer(self._whole(self.apart["content"].join(others)), "<u4")
         ends = [*np.flatnonzero(ids == self.apart["id"]).tolist(), len(ids)]
-        starts = [0, *[end + 1 for end in ends]]
+        self._remember(others, ids, [0, *[end + 1 for end in ends]], ends)
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
         data = ids.tobytes()
         self.known.update(zip(pieces, [data[4 * a : 4 * b] for a, b in zip(starts, ends)]))
 
@@ -75,15 +90,40 @@ class Encoder:
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        if not self._has_pieces(text):
-            return self._whole(text)
-        pieces = PIECES.findall(text)
-        if new := set(pieces).difference(self.known):
-            if self.known_characters > REMEMBERED:
-                self.known, self.known_characters = {}, 0
-                new = set(pieces)
+        return self._ids_of([text])[0]
+
+    def all_ids(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text. Faster than one by one, as new pieces of many texts are encoded together."""
+        group, characters = [], 0
+        for text in texts:
+            group.append(text)
+            characters += len(text)
+            if characters >= TOGETHER:
+                yield from self._ids_of(group)
+                group, characters = [], 0
+        yield from self._ids_of(group)
+
+    def _ids_of(self, texts: list[str]) -> list[bytes]:
+        if self.known_characters > REMEMBERED:
+            self.known, self.known_characters = {}, 0
+        out, gaps, new = [], [], set()
+        for text in texts:
+            if not self._has_pieces(text):
+                out.append([self._whole(text)])
+                continue
+            pieces = PIECES.findall(text)
+            found = list(map(self.known.get, pieces))
+            at = -1
+            for _ in range(found.count(None)):
+                at = found.index(None, at + 1)
+                gaps.append((found, at, pieces[at]))
+                new.add(pieces[at])
+            out.append(found)
+        if new:
             self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, pieces))
+            for found, at, piece in gaps:
+                found[at] = self.known[piece]
+        return list(map(b"".join, out))
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """First character and end of each token; a character cut by tokens belongs to each of them."""

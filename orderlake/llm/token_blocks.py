@@ -50,7 +50,7 @@ def unpacked(planes: list[bytes]) -> np.ndarray:
 
 
 def _chunks(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode, end = encoder(definition).ids, np.array([end_id], "<u4").tobytes()
+    encode, end = encoder(definition).all_ids, np.array([end_id], "<u4").tobytes()
     context = TaskContext.get()
     file, before = context.partitionId() if context else 0, 0
     doc_ids: list[int | None] = []
@@ -65,9 +65,10 @@ def _chunks(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) ->
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        encoded = encode(text.as_py() or "" for text in batch.column("text"))
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
             doc_ids.append(doc_id)
-            texts.append(encode(text.as_py() or "") + end)
+            texts.append(ids + end)
             size += len(texts[-1]) // ID_BYTES
             if size >= BLOCK_IDS:
                 yield chunk()

@@ -299,6 +299,14 @@ def test_encoder_equals_the_tokenizer():
         assert list(zip(*map(np.ndarray.tolist, ours.spans(text)))) == expected.offsets, text
 
 
+def test_texts_encoded_together_have_the_ids_of_each():
+    definition = tokenizer_definition()
+    whole = Tokenizer.from_str(definition)
+    texts = ["", "one two", " one\x1f two", "é²  x\x1d y, z", "a<|endoftext|> b", *[prose(i, 400) for i in range(600)]]
+    expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(Encoder(definition).all_ids(texts)) == expected
+
+
 def test_token_blocks_round_trip(spark, documents, tmp_path, monkeypatch):
     ids = np.random.default_rng(1).integers(0, 2**32, 150_000, dtype=np.uint32)
     assert (token_blocks.unpacked(token_blocks.packed(ids)) == ids).all()
