@@ -6,12 +6,13 @@ import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake import schema
-from orderlake.lake import LakePaths
+from orderlake.lake import LakePaths, use_session_defaults
 from orderlake.operators import refine
 from orderlake.plans.tables import append_partitioned
 from orderlake.streaming import stages
@@ -181,3 +182,17 @@ def test_horizon_dedup_drops_copies_within_the_horizon(spark, tmp_path):
         q.awaitTermination()
     kept = spark.read.parquet(out)
     assert sorted(r.Event_id for r in kept.collect()) == ["h1", "h2"]
+
+
+def test_state_stores_take_only_the_disk_that_they_fill(spark, tmp_path):
+    use_session_defaults(spark)
+    source = str(tmp_path / "in")
+    spark.createDataFrame([("e1", T1)], "Event_id string, ingestion_time timestamp").write.parquet(source)
+    rows = spark.readStream.schema("Event_id string, ingestion_time timestamp").parquet(source)
+    local = Path(spark.sparkContext._temp_dir).parent
+    before = set(local.rglob("MANIFEST-*"))
+    query = first_seen(rows).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
+    lists = set(local.rglob("MANIFEST-*")) - before
+    assert lists
+    assert max(f.stat().st_blocks * 512 for f in lists) < 1_000_000
